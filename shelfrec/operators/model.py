@@ -9,6 +9,7 @@ that scoring, top-k and metrics work the same for fitted and given factors.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -26,6 +27,10 @@ MAIN_REG_PARAMS = (0.05, 0.06, 0.07, 0.08, 0.09, 0.10, 0.11, 0.12, 0.13, 0.14)
 # The cold-start grid: ranks 10, 15, …, 45 with the same λ values (80 points).
 COLD_RANKS = (10, 15, 20, 25, 30, 35, 40, 45)
 
+# Ratings per ALS block: the number of user and item blocks grows with the
+# training set so a block's normal equations stay a few hundred MB at most.
+RATINGS_PER_BLOCK = 500_000
+
 FINAL_RANK, FINAL_REG = 50, 0.09
 COLD_RANK, COLD_REG = 10, 0.14
 
@@ -55,6 +60,7 @@ def als_estimator(
     rating: str = "rating",
     blocks: int = 10,
 ) -> ALS:
+    """A seeded, non-negative MLlib ALS estimator on user_id / book_id."""
     return ALS(
         rank=rank,
         regParam=reg_param,
@@ -89,6 +95,14 @@ def factors_of(model: ALSModel) -> Factors:
     return Factors(users, items, model)
 
 
+def block_count(train: DataFrame) -> int:
+    """ALS blocks for a training set: one per ``RATINGS_PER_BLOCK`` ratings,
+    at least 1 and at most twice the cluster's default parallelism."""
+    n = train.count()
+    cap = max(1, 2 * train.sparkSession.sparkContext.defaultParallelism)
+    return max(1, min(cap, math.ceil(n / RATINGS_PER_BLOCK)))
+
+
 def als_fit(
     train: DataFrame,
     rank: int = FINAL_RANK,
@@ -98,9 +112,15 @@ def als_fit(
     implicit: bool = False,
     alpha: float = 1.0,
     rating: str = "rating",
-    blocks: int = 10,
+    blocks: int | None = None,
 ) -> Factors:
-    """Fit non-negative ALS on rows whose ids were already validated."""
+    """Fit non-negative ALS on rows whose ids were already validated.
+
+    ``blocks`` defaults to a count derived from the number of ratings, so a
+    small sample is not spread over a hundred tiny tasks per iteration.
+    """
+    if blocks is None:
+        blocks = block_count(train)
     est = als_estimator(rank, reg_param, max_iter, seed, implicit, alpha, rating, blocks)
     return factors_of(est.fit(training_input(train, rating)))
 
@@ -121,9 +141,10 @@ def _grid_row(
     point: tuple[int, float],
     max_iter: int,
     seed: int,
+    blocks: int,
 ) -> dict:
     rank, reg = point
-    f = als_fit(train, rank=rank, reg_param=reg, max_iter=max_iter, seed=seed)
+    f = als_fit(train, rank=rank, reg_param=reg, max_iter=max_iter, seed=seed, blocks=blocks)
     scored = predict(held_out, f.users, f.items)
     stats = {r["split"]: r["rmse"] for r in rmse_by_group(scored, "split").collect()}
     f.model.userFactors.unpersist()
@@ -147,10 +168,11 @@ def grid_search(
     small dict per point (the metrics table is the only thing collected).
     """
     points = list(points)
+    blocks = block_count(train)
     if parallelism <= 1:
-        return [_grid_row(train, held_out, p, max_iter, seed) for p in points]
+        return [_grid_row(train, held_out, p, max_iter, seed, blocks) for p in points]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        return list(pool.map(lambda p: _grid_row(train, held_out, p, max_iter, seed), points))
+        return list(pool.map(lambda p: _grid_row(train, held_out, p, max_iter, seed, blocks), points))
 
 
 def select_best(results: DataFrame, metric: str = "val_rmse", higher_is_better: bool = False) -> DataFrame:
