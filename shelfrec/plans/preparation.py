@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from shelfrec.functions.columns import is_rated
 from shelfrec.operators import prepare as prep
 from shelfrec.operators import split as sp
+from shelfrec.operators.metrics import relevant_items
 from shelfrec.operators.profile import describe_splits, stage_counts
 from shelfrec.sources.tables import (
     INTERACTIONS_SCHEMA,
     new_run_dir,
-    read_interactions,
     table_path,
     write_parquet,
 )
@@ -120,6 +120,24 @@ def holdout_items(spark: SparkSession, base_dir: str, fraction: float = 0.1, see
 # -- the whole preparation ------------------------------------------------
 
 
+def raw_rated_active_counts(raw: DataFrame, more_than: int = 10) -> dict[str, int]:
+    """Raw, rated and active row counts from one scan.
+
+    Rows are first reduced to per-user counts (combined map-side, so a hot
+    user costs one partial row per task), then summed.
+    """
+    per_user = raw.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_raw"), F.count_if(is_rated("rating")).alias("n_rated")
+    )
+    active = F.col("user_id").isNotNull() & (F.col("n_rated") > more_than)
+    row = per_user.agg(
+        F.sum("n_raw").alias("raw"),
+        F.sum("n_rated").alias("rated"),
+        F.sum(F.when(active, F.col("n_rated")).otherwise(0)).alias("active"),
+    ).first()
+    return {k: int(row[k] or 0) for k in ("raw", "rated", "active")}
+
+
 @dataclass
 class PreparedSplits:
     rows: DataFrame
@@ -158,9 +176,7 @@ def prepare(
     write_parquet(rows, f"{out}/splits", mode="overwrite", partition_by=["split"])
     split_t = spark.read.parquet(f"{out}/splits").select(*INTERACTIONS_SCHEMA.names, "split")
     if count_stages:
-        totals = raw.agg(F.count(F.lit(1)).alias("raw"), F.count_if(is_rated("rating")).alias("rated")).first()
-        active_n = prep.user_activity(rated).agg(F.sum("n_rated")).first()[0] or 0
-        counts = {"raw": totals["raw"], "rated": totals["rated"], "active": int(active_n)}
+        counts = raw_rated_active_counts(raw)
         counts["sampled"] = sampled_t.count()
         by_split = {r["split"]: r["n"] for r in split_t.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
         for name in ("train", "validation", "test"):
@@ -204,6 +220,4 @@ def drop_unseen_items(spark: SparkSession, base_dir: str, modulus: int = 1) -> D
 
 def relevant_items_job(spark: SparkSession, base_dir: str, modulus: int = 1, split: str = "test") -> DataFrame:
     """Each user's distinct held-out books, the truth for ranking metrics."""
-    from shelfrec.operators.metrics import relevant_items
-
     return relevant_items(prepare(spark, base_dir, modulus, count_stages=False).frame(split))
