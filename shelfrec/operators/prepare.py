@@ -74,3 +74,35 @@ def validate_training_ids(
     accepted = tagged.where(F.col("reason").isNull()).drop("reason")
     rejected = tagged.where(F.col("reason").isNotNull())
     return accepted, rejected
+
+
+def project_ratings(df: DataFrame) -> DataFrame:
+    """The three columns a rating model reads: ``user_id, book_id, rating``."""
+    return df.select("user_id", "book_id", "rating")
+
+
+def tag_rows(df: DataFrame, name: str, value) -> DataFrame:
+    """Add a constant column, such as a split label."""
+    return df.withColumn(name, F.lit(value))
+
+
+def parity_filter(numbered: DataFrame, odd: bool, col: str = "row_num") -> DataFrame:
+    """Keep odd- or even-numbered rows."""
+    return numbered.where(F.col(col) % 2 == (1 if odd else 0))
+
+
+def sort_by_user(df: DataFrame, *tie_breaks: str) -> DataFrame:
+    """Ascending sort on ``user_id`` and then the given columns (range-partitioned)."""
+    return df.orderBy(F.col("user_id").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tie_breaks])
+
+
+def preview(df: DataFrame, n: int = 20, order_by: tuple[str, ...] = ("user_id",)) -> DataFrame:
+    """The first ``n`` rows in a total order (a top-n, not a full sort)."""
+    return df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by]).limit(n)
+
+
+def drop_unseen_items(held_out: DataFrame, train: DataFrame, item: str = "book_id") -> DataFrame:
+    """Held-out rows whose item occurs in train (a left-semi join)."""
+    return held_out.join(train.where(F.col(item).isNotNull()).select(item), on=item, how="left_semi").select(
+        *held_out.columns
+    )

@@ -212,10 +212,7 @@ def describe_splits_job(spark: SparkSession, base_dir: str, modulus: int = 1) ->
 def drop_unseen_items(spark: SparkSession, base_dir: str, modulus: int = 1) -> DataFrame:
     """Held-out rows whose book occurs in train (a left-semi join on book_id)."""
     p = prepare(spark, base_dir, modulus, count_stages=False)
-    train_books = p.frame("train").where(F.col("book_id").isNotNull()).select("book_id")
-    return p.held_out().join(train_books, on="book_id", how="left_semi").select(
-        *INTERACTIONS_SCHEMA.names, "split"
-    )
+    return prep.drop_unseen_items(p.held_out(), p.frame("train"))
 
 
 def relevant_items_job(spark: SparkSession, base_dir: str, modulus: int = 1, split: str = "test") -> DataFrame:

@@ -157,3 +157,10 @@ def persist(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+
+
+def sql_view(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
+    """Run SQL over DataFrames passed by name, e.g. ``sql_view(spark,
+    "SELECT * FROM {r} WHERE rating > 3", r=df)``; names never collide with
+    other sessions' views."""
+    return spark.sql(sql, **tables)
