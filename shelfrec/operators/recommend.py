@@ -47,6 +47,19 @@ FLAT_RECS_SCHEMA = T.StructType(
 cloudpickle.register_pickle_by_value(topk_kernel)
 
 
+# Smallest user block worth its own copy of the book stream.
+MIN_USERS_PER_BLOCK = 256
+
+
+def block_count(n_users: int, users_per_block: int, parallelism: int) -> int:
+    """User blocks: enough to bound memory (``users_per_block``) and, while
+    blocks keep at least ``MIN_USERS_PER_BLOCK`` users, enough to give every
+    core a task. Each block costs one more pass of the book table."""
+    by_memory = math.ceil(n_users / users_per_block)
+    by_cores = min(parallelism, math.ceil(n_users / MIN_USERS_PER_BLOCK))
+    return max(1, by_memory, by_cores)
+
+
 def top_k_by_dot(
     user_factors: DataFrame,
     item_factors: DataFrame,
@@ -69,7 +82,7 @@ def top_k_by_dot(
     if users is not None:
         uf = uf.join(users.select(F.col("user_id").alias("id")).distinct(), on="id", how="left_semi")
     n_users = uf.count()
-    n_blocks = max(1, math.ceil(n_users / users_per_block))
+    n_blocks = block_count(n_users, users_per_block, uf.sparkSession.sparkContext.defaultParallelism)
     block_of = F.pmod(F.xxhash64(F.col("_uid")), F.lit(n_blocks)).cast("int")
     farr = T.ArrayType(T.DoubleType())
 
