@@ -28,8 +28,10 @@ MAIN_REG_PARAMS = (0.05, 0.06, 0.07, 0.08, 0.09, 0.10, 0.11, 0.12, 0.13, 0.14)
 COLD_RANKS = (10, 15, 20, 25, 30, 35, 40, 45)
 
 # Ratings per ALS block: the number of user and item blocks grows with the
-# training set so a block's normal equations stay a few hundred MB at most.
+# training set so a block's normal equations stay a few hundred MB at most,
+# and every core gets a block once there are enough ratings to share.
 RATINGS_PER_BLOCK = 500_000
+MIN_RATINGS_PER_BLOCK = 10_000
 
 FINAL_RANK, FINAL_REG = 50, 0.09
 COLD_RANK, COLD_REG = 10, 0.14
@@ -96,11 +98,17 @@ def factors_of(model: ALSModel) -> Factors:
 
 
 def block_count(train: DataFrame) -> int:
-    """ALS blocks for a training set: one per ``RATINGS_PER_BLOCK`` ratings,
-    at least 1 and at most twice the cluster's default parallelism."""
+    """ALS blocks for a training set.
+
+    At least one block per core while blocks keep ``MIN_RATINGS_PER_BLOCK``
+    ratings, more when blocks would exceed ``RATINGS_PER_BLOCK``; never more
+    than twice the cluster's default parallelism.
+    """
     n = train.count()
-    cap = max(1, 2 * train.sparkSession.sparkContext.defaultParallelism)
-    return max(1, min(cap, math.ceil(n / RATINGS_PER_BLOCK)))
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    by_cores = min(cores, math.ceil(n / MIN_RATINGS_PER_BLOCK))
+    by_size = math.ceil(n / RATINGS_PER_BLOCK)
+    return max(1, min(2 * cores, max(by_cores, by_size)))
 
 
 def als_fit(

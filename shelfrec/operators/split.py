@@ -52,14 +52,15 @@ def number_rows(
     Equivalent to ``row_number() OVER (PARTITION BY group ORDER BY order)``
     but distributed: the sort is a range-partitioned sort over the whole key,
     so neither an empty ``group`` nor a hot group funnels rows into one task.
-    The sorted rows are checkpointed so the counts and the numbering see the
-    same partitions.
+    The sorted rows are written once with their partition id and position,
+    so the counts and the numbering read the same values.
     """
     keys = [F.col(c).asc_nulls_first() for c in (*group, *order)]
     sorted_rows = materialize(
         df.orderBy(*keys)
         .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn("_mid", F.monotonically_increasing_id()),
+        "numbered",
     )
     gnames = [f"_g{i}" for i in range(len(group))]
     counts = (

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from shelfrec.operators import model as mdl
 from shelfrec.operators.metrics import mean_average_precision
 from shelfrec.operators.profile import describe_splits
-from shelfrec.operators.recommend import recommend_from_model
+from shelfrec.operators.recommend import top_k_by_dot
 from shelfrec.operators.scoring import constant_rmse, mean_rating, predict, rmse_by_group, round_predictions
 from shelfrec.plans.preparation import PreparedSplits, prepare
 from shelfrec.sources.tables import persist, write_parquet
@@ -74,7 +74,7 @@ def evaluate(p: PreparedSplits, factors: mdl.Factors, k: int = 500) -> DataFrame
         "value",
         F.coalesce(F.col("n_scored"), F.lit(0)).cast("bigint").alias("n_scored"),
     )
-    recs = recommend_from_model(factors.model, k)
+    recs = top_k_by_dot(factors.users, factors.items, k)
     mp = mean_average_precision(recs, p.frame("test")).select(
         F.lit("test").alias("split"), F.lit("map").alias("metric"), F.col("map").alias("value"), F.col("n_users").alias("n_scored")
     )
@@ -175,7 +175,7 @@ def tune_als_grid_map(
     def one(point):
         rank, reg = point
         f = mdl.als_fit(train, rank=rank, reg_param=reg)
-        m = mean_average_precision(recommend_from_model(f.model, k), val).first()
+        m = mean_average_precision(top_k_by_dot(f.users, f.items, k), val).first()
         return (rank, float(reg), m["map"])
 
     try:
@@ -195,7 +195,7 @@ def recommend_all_users(spark: SparkSession, base_dir: str, modulus: int = 100,
     """Top-k books for every trained user from the final model, saved as a table."""
     p = prepare(spark, base_dir, modulus, count_stages=False)
     factors = save_factors(fit_train(p, mdl.FINAL_RANK, mdl.FINAL_REG), p.path)
-    write_parquet(recommend_from_model(factors.model, k), f"{p.path}/recommendations", mode="overwrite")
+    write_parquet(top_k_by_dot(factors.users, factors.items, k), f"{p.path}/recommendations", mode="overwrite")
     return spark.read.parquet(f"{p.path}/recommendations")
 
 
@@ -265,7 +265,7 @@ def implicit_als(spark: SparkSession, base_dir: str, modulus: int = 100, k: int
     test = p.frame("test")
     out = []
     for name, f in (("implicit", implicit), ("explicit", explicit)):
-        m = mean_average_precision(recommend_from_model(f.model, k), test).first()
+        m = mean_average_precision(top_k_by_dot(f.users, f.items, k), test).first()
         out += [(name, "map", m["map"]), (name, "n_users", float(m["n_users"]))]
     return spark.createDataFrame(out, "model string, metric string, value double")
 
@@ -279,4 +279,4 @@ def next_books(spark: SparkSession, base_dir: str, k: int = 10, rank: int = 10,
     """
     p = prepare(spark, base_dir, modulus=1, count_stages=False)
     factors = fit_train(p, rank, mdl.COLD_REG, max_iter=max_iter)
-    return recommend_from_model(factors.model, k)
+    return top_k_by_dot(factors.users, factors.items, k)

@@ -142,15 +142,19 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/shelfrec-{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared folder.
-
-    Used where later steps must see exactly the same rows in the same
-    partitions (for example global row numbering), and where a lost executor
-    must not force a long recomputation.
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared folder and read it back.
+
+    Used where later steps must all see exactly the same rows (for example
+    global row numbering, whose partition ids and positions are stored as
+    columns), and where a lost executor must not force a long recomputation.
+    One write pass, unlike an RDD checkpoint of an unpersisted plan, which
+    computes the plan twice.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_run_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def persist(df: DataFrame) -> DataFrame:
