@@ -193,31 +193,26 @@ def reviews_latest_stream(
 ):
     """Upsert arriving review versions by review_id; older versions never win.
 
-    Each batch is reduced to its newest version per review_id, then only the
-    versions newer than what the table already holds for that id, by
-    (date_updated, ingested_at), are appended. The current table is the
-    newest stored version per id (``current_reviews``).
+    The newest version per review_id, by (date_updated, ingested_at), is kept
+    in Spark's checkpointed streaming state (a keyed ``max`` aggregation), so
+    a micro-batch costs its own rows plus state lookups, never a scan of the
+    table. Each batch appends the current newest version of every review it
+    touched to the table; ``current_reviews`` reads the newest per id.
     """
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        newest = latest_review_versions(batch.select(*REVIEW_COLUMNS))
-        if _table_exists(spark, table_dir):
-            stored = (
-                spark.read.parquet(table_dir)
-                .join(newest.select("review_id"), on="review_id", how="left_semi")
-                .groupBy("review_id")
-                .agg(F.max(F.struct("date_updated", "ingested_at")).alias("_s"))
-            )
-            newer = newest.join(stored, on="review_id", how="left").where(
-                F.col("_s").isNull() | (F.struct("date_updated", "ingested_at") > F.col("_s"))
-            )
-            newest = newer.select(*REVIEW_COLUMNS)
-        newest.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(table_dir)
-
-    writer = (
+    others = [c for c in REVIEW_COLUMNS if c not in ("review_id", "date_updated", "ingested_at")]
+    newest = (
         _review_stream(spark, source_dir, max_files_per_trigger)
-        .writeStream.option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(merge_batch)
+        .groupBy("review_id")
+        .agg(F.max(F.struct("date_updated", "ingested_at", *others)).alias("_v"))
+        .select("review_id", *[F.col(f"_v.{c}").alias(c) for c in REVIEW_COLUMNS if c != "review_id"])
+        .select(*REVIEW_COLUMNS)
+    )
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(table_dir)
+
+    writer = newest.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(
+        write_batch
     )
     return _run(writer, available_now)
 
