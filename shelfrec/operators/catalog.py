@@ -37,7 +37,8 @@ def explode_genres(book_genres: DataFrame, book_map: DataFrame) -> DataFrame:
     """One row per (book_id, normalised genre) with the largest vote count.
 
     Labels are trimmed and lower-cased; commas and inner spaces stay. Records
-    of unmapped books are ignored, and repeated records add nothing. Works
+    of unmapped books are ignored, and repeated records add nothing (votes
+    are reduced per reference and label before the one-to-one id join). Works
     on genre lists (``ARRAY<STRUCT<genre, votes>>``) and on genre maps.
     """
     gtype = book_genres.schema["genres"].dataType.typeName()
@@ -50,8 +51,9 @@ def explode_genres(book_genres: DataFrame, book_map: DataFrame) -> DataFrame:
     flat = book_genres.select("book_ref", entries).select(
         "book_ref", normalise_label(label).alias("genre"), votes.cast("int").alias("votes")
     )
-    mapped = flat.join(book_map.select("book_ref", "book_id"), on="book_ref", how="inner")
-    return mapped.groupBy("book_id", "book_ref", "genre").agg(F.max("votes").alias("votes"))
+    per_label = flat.groupBy("book_ref", "genre").agg(F.max("votes").alias("votes"))
+    mapped = per_label.join(book_map.select("book_ref", "book_id"), on="book_ref", how="inner")
+    return mapped.select("book_id", "book_ref", "genre", "votes")
 
 
 def book_top_genre(genres: DataFrame) -> DataFrame:

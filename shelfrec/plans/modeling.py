@@ -8,16 +8,20 @@ persisted while a grid runs and released afterwards.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfrec.operators import model as mdl
+from shelfrec.operators.catalog import implicit_strength
 from shelfrec.operators.metrics import mean_average_precision
+from shelfrec.operators.prepare import validate_training_ids
 from shelfrec.operators.profile import describe_splits
 from shelfrec.operators.recommend import top_k_by_dot
 from shelfrec.operators.scoring import constant_rmse, mean_rating, predict, rmse_by_group, round_predictions
-from shelfrec.plans.preparation import PreparedSplits, prepare
+from shelfrec.plans.preparation import PreparedSplits, prepare, raw_interactions
 from shelfrec.sources.tables import persist, write_parquet
 
 GRID_SCHEMA = T.StructType(
@@ -99,8 +103,6 @@ def _grid(
     held: DataFrame,
     parallelism: int,
 ) -> DataFrame:
-    from shelfrec.operators.prepare import validate_training_ids
-
     accepted, rejected = validate_training_ids(p.frame("train"))
     write_parquet(rejected, f"{p.path}/quarantine", mode="overwrite")
     train = persist(accepted)
@@ -162,10 +164,6 @@ def tune_als_grid_map(
     parallelism: int = GRID_PARALLELISM,
 ) -> DataFrame:
     """Validation MAP of top-k lists at every grid point, best point flagged."""
-    from concurrent.futures import ThreadPoolExecutor
-
-    from shelfrec.operators.prepare import validate_training_ids
-
     p = prepare(spark, base_dir, modulus, count_stages=False)
     accepted, rejected = validate_training_ids(p.frame("train"))
     write_parquet(rejected, f"{p.path}/quarantine", mode="overwrite")
@@ -245,10 +243,6 @@ def sample_ladder_evaluate(
 
 def implicit_als(spark: SparkSession, base_dir: str, modulus: int = 100, k: int = 500, alpha: float = 1.0) -> DataFrame:
     """Implicit-feedback factors from shelf strength vs the explicit model, by test MAP."""
-    from shelfrec.operators.catalog import implicit_strength
-    from shelfrec.operators.prepare import validate_training_ids
-    from shelfrec.plans.preparation import raw_interactions
-
     p = prepare(spark, base_dir, modulus, count_stages=False)
     users = p.rows.select("user_id").distinct()
     held_pairs = p.held_out().select("user_id", "book_id").where(F.col("book_id").isNotNull()).distinct()
