@@ -51,12 +51,21 @@ cloudpickle.register_pickle_by_value(topk_kernel)
 MIN_USERS_PER_BLOCK = 256
 
 
-def block_count(n_users: int, users_per_block: int, parallelism: int) -> int:
-    """User blocks: enough to bound memory (``users_per_block``) and, while
-    blocks keep at least ``MIN_USERS_PER_BLOCK`` users, enough to give every
-    core a task. Each block costs one more pass of the book table."""
+def block_count(n_users: int, n_items: int, k: int, users_per_block: int, parallelism: int) -> int:
+    """User blocks for the blocked top-k.
+
+    Enough blocks to bound a task's memory (``users_per_block`` users), and
+    beyond that enough to give every core a task, but only while blocks keep
+    ``MIN_USERS_PER_BLOCK`` users and while the copies of the book table sent
+    to the blocks (books × blocks rows) stay below the output itself
+    (users × k rows).
+    """
     by_memory = math.ceil(n_users / users_per_block)
-    by_cores = min(parallelism, math.ceil(n_users / MIN_USERS_PER_BLOCK))
+    by_cores = min(
+        parallelism,
+        math.ceil(n_users / MIN_USERS_PER_BLOCK),
+        math.ceil(n_users * k / max(n_items, 1)),
+    )
     return max(1, by_memory, by_cores)
 
 
@@ -81,8 +90,8 @@ def top_k_by_dot(
     uf = user_factors.select(F.col("id").cast("bigint").alias("id"), F.col("features"))
     if users is not None:
         uf = uf.join(users.select(F.col("user_id").alias("id")).distinct(), on="id", how="left_semi")
-    n_users = uf.count()
-    n_blocks = block_count(n_users, users_per_block, uf.sparkSession.sparkContext.defaultParallelism)
+    n_users, n_items = uf.count(), item_factors.count()
+    n_blocks = block_count(n_users, n_items, k, users_per_block, uf.sparkSession.sparkContext.defaultParallelism)
     block_of = F.pmod(F.xxhash64(F.col("_uid")), F.lit(n_blocks)).cast("int")
     farr = T.ArrayType(T.DoubleType())
 

@@ -71,3 +71,12 @@ def test_nest_explode_round_trip_and_reshaping(spark):
     assert rounded == {1: [(10, 3.0), (11, 2.0)], 2: [(10, 0.0)]}
     preview = rec.recommendations_preview(flat, 2).collect()
     assert [(r.user_id, r.rank) for r in preview] == [(1, 1), (1, 2)]
+
+
+def test_block_count_balances_memory_cores_and_copies():
+    # Small: one block per core.
+    assert rec.block_count(2_000, 10_000, 500, 4096, 8) == 8
+    # Tiny: never split below the smallest useful block.
+    assert rec.block_count(300, 10_000, 500, 4096, 8) == 2
+    # Large catalogue on a large cluster: memory decides, not the core count.
+    assert rec.block_count(876_000, 2_400_000, 500, 4096, 8000) == 214
