@@ -84,3 +84,56 @@ def test_reviews_upsert_stream_equals_latest_versions(spark, odd_dir):
         _arrive(df, src, part)
         jobs.reviews_latest_stream(spark, src, table, ckpt)
     assert_same_rows(jobs.current_reviews(spark, table), odd_dir, rs.REVIEWS_LATEST_SQL)
+
+
+def _review_row(rid, added_day, updated_day, ingested_day):
+    import datetime as dt
+
+    t0 = dt.datetime(2015, 3, 1, 12, 0, 0)
+    return (rid, "u1", "b1", 4, "text", t0 + dt.timedelta(days=added_day), t0 + dt.timedelta(days=updated_day),
+            None, None, 0, 0, t0 + dt.timedelta(days=ingested_day))
+
+
+def test_daily_review_counts_stream_counts_late_rows_once(spark):
+    from shelfrec.sources.tables import REVIEWS_SCHEMA
+
+    d = _tmp()
+    src, log, ckpt = os.path.join(d, "in"), os.path.join(d, "log"), os.path.join(d, "ckpt")
+    # Made-up feed: r1 gets a later version, r2 is delivered twice, r3 arrives
+    # 300 days after it was written.
+    deliveries = [
+        [_review_row("r1", 0, 0, 0), _review_row("r2", 0, 1, 1)],
+        [_review_row("r2", 0, 1, 1), _review_row("r1", 0, 5, 6)],
+        [_review_row("r3", -2, -2, 300)],
+    ]
+    for rows in deliveries:
+        spark.createDataFrame(rows, REVIEWS_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        jobs.review_counts_daily_stream(spark, src, log, ckpt)
+    got = {str(r.day): r.n_reviews for r in jobs.current_review_counts(spark, log).collect()}
+    assert got == {"2015-03-01": 2, "2015-02-27": 1}
+
+
+def test_streaming_scores_equal_batch_scores(spark, odd_dir):
+    from shelfrec.operators.prepare import rating_filter
+    from shelfrec.operators.scoring import predict
+
+    d = _tmp()
+    src = os.path.join(d, "in")
+    inter = read_table(spark, odd_dir, "interactions").select(*INTERACTION_COLUMNS)
+    uf = read_table(spark, odd_dir, "user_map").select(
+        F.col("user_id").alias("id"), F.array(F.lit(1.0), (F.col("user_id") % 3).cast("double")).cast("array<float>").alias("features")
+    )
+    bf = read_table(spark, odd_dir, "book_map").select(
+        F.col("book_id").alias("id"), F.array((F.col("book_id") % 4 / 4).cast("double"), F.lit(0.5)).cast("array<float>").alias("features")
+    )
+    chunked = inter.withColumn("_c", F.pmod(F.xxhash64("user_id", "book_id", "rating"), F.lit(3)))
+    out, log = os.path.join(d, "scored"), os.path.join(d, "rmse")
+    for part in range(3):
+        _arrive(chunked, src, part)
+        jobs.score_interactions_stream(spark, src, uf, bf, out, os.path.join(d, "c1"))
+        jobs.prediction_rmse_stream(spark, src, uf, bf, log, os.path.join(d, "c2"))
+    batch = predict(rating_filter(inter), uf, bf)
+    assert multiset(spark_rows(spark.read.parquet(out))) == multiset(spark_rows(batch))
+    want = batch.agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("rating"), 2))).alias("r")).first()
+    got = jobs.current_prediction_rmse(spark, log).first()
+    assert got.n_scored == want.n and abs(got.rmse - want.r) < 1e-9
