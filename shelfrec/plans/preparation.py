@@ -78,10 +78,20 @@ def users_by_activity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def validate_training_ids(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rated rows that cannot train the model, with the reason, saved to quarantine."""
+    """Rated rows that cannot train the model, with the reason, saved to quarantine.
+
+    Also writes ``counts`` (accepted and rejected rows, from one pass) beside
+    the quarantine table.
+    """
     out = out_dir or new_run_dir(spark, "quarantine")
-    _, rejected = prep.validate_training_ids(rated_rows(spark, base_dir))
+    rated = rated_rows(spark, base_dir)
+    _, rejected = prep.validate_training_ids(rated)
     write_parquet(rejected, f"{out}/rejected", mode="overwrite")
+    reason = prep.rejection_reason()
+    counts = rated.agg(
+        F.count_if(reason.isNull()).alias("accepted"), F.count_if(reason.isNotNull()).alias("rejected")
+    )
+    write_parquet(counts.coalesce(1), f"{out}/counts", mode="overwrite")
     return spark.read.parquet(f"{out}/rejected")
 
 
