@@ -9,6 +9,7 @@ persisted while a grid runs and released afterwards.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,27 +97,41 @@ def train_evaluate(spark: SparkSession, base_dir: str, modulus: int = 100, k: in
     return spark.read.parquet(f"{p.path}/metrics")
 
 
-def _grid(
-    spark: SparkSession,
-    p: PreparedSplits,
-    points: list[tuple[int, float]],
-    held: DataFrame,
-    parallelism: int,
-) -> DataFrame:
-    accepted, rejected = validate_training_ids(p.frame("train"))
-    write_parquet(rejected, f"{p.path}/quarantine", mode="overwrite")
-    train = persist(accepted)
-    held = persist(held)
+@contextmanager
+def validated_inputs(train_rows: DataFrame, held: DataFrame, quarantine_path: str):
+    """Validated, persisted training rows and held-out rows for a run of fits.
+
+    Rejected training rows are written to ``quarantine_path``; both inputs
+    are released when the block ends, whatever happens inside it.
+    """
+    accepted, rejected = validate_training_ids(train_rows)
+    write_parquet(rejected, quarantine_path, mode="overwrite")
+    train, held = persist(accepted), persist(held)
     try:
-        rows = mdl.grid_search(train, held, points, parallelism=parallelism)
+        yield train, held
     finally:
         train.unpersist()
         held.unpersist()
+
+
+def grid_table(spark: SparkSession, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(
         [(r["rank"], float(r["reg_param"]), r["val_rmse"], r["test_rmse"]) for r in rows], GRID_SCHEMA
     )
 
 
+def _grid(
+    spark: SparkSession,
+    p: PreparedSplits,
+    points: list[tuple[int, float]],
+    held: DataFrame,
+    parallelism: int,
+) -> DataFrame:
+    with validated_inputs(p.frame("train"), held, f"{p.path}/quarantine") as (train, held_p):
+        rows = mdl.grid_search(train, held_p, points, parallelism=parallelism)
+    return grid_table(spark, rows)
+
+
 def tune_als_grid(
     spark: SparkSession,
     base_dir: str,
@@ -165,23 +180,17 @@ def tune_als_grid_map(
 ) -> DataFrame:
     """Validation MAP of top-k lists at every grid point, best point flagged."""
     p = prepare(spark, base_dir, modulus, count_stages=False)
-    accepted, rejected = validate_training_ids(p.frame("train"))
-    write_parquet(rejected, f"{p.path}/quarantine", mode="overwrite")
-    train = persist(accepted)
-    val = persist(p.frame("validation"))
+    with validated_inputs(p.frame("train"), p.frame("validation"), f"{p.path}/quarantine") as (train, val):
+        blocks = mdl.block_count(train)
 
-    def one(point):
-        rank, reg = point
-        f = mdl.als_fit(train, rank=rank, reg_param=reg)
-        m = mean_average_precision(top_k_by_dot(f.users, f.items, k), val).first()
-        return (rank, float(reg), m["map"])
+        def one(point):
+            rank, reg = point
+            f = mdl.als_fit(train, rank=rank, reg_param=reg, blocks=blocks)
+            m = mean_average_precision(top_k_by_dot(f.users, f.items, k), val).first()
+            return (rank, float(reg), m["map"])
 
-    try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             rows = list(pool.map(one, mdl.grid_points(ranks, reg_params)))
-    finally:
-        train.unpersist()
-        val.unpersist()
     grid = spark.createDataFrame(rows, "rank int, reg_param double, val_map double")
     best = mdl.select_best(grid, "val_map", higher_is_better=True).select("rank", "reg_param").withColumn("best", F.lit(True))
     return grid.join(best, on=["rank", "reg_param"], how="left").select(
