@@ -119,11 +119,24 @@ def top_k_by_dot(
             .withColumn("_block", block_of)
             .withColumn("_kind", F.lit(KIND_SEEN))
         )
-    cols = ["_block", "_kind", "_uid", "_iid", "_f"]
-    routed = parts[0].select(*cols)
+    return rank_routed_rows(parts, k, n_blocks, user_chunk)
+
+
+ROUTED_COLUMNS = ["_block", "_kind", "_uid", "_iid", "_f"]
+
+
+def rank_routed_rows(parts: list[DataFrame], k: int, n_partitions: int, user_chunk: int = 512) -> DataFrame:
+    """Run the vectorised running top-k over rows already assigned to blocks.
+
+    Each part has ``_block, _kind, _uid, _iid, _f``: users (kind 0), excluded
+    pairs (kind 1) and items (kind 2). Rows are range-partitioned by block and
+    sorted so each block arrives as users, exclusions, then an item stream.
+    Output: each user's best ``k`` items of its block, ranked.
+    """
+    routed = parts[0].select(*ROUTED_COLUMNS)
     for p in parts[1:]:
-        routed = routed.unionByName(p.select(*cols))
-    routed = routed.repartitionByRange(n_blocks, "_block").sortWithinPartitions("_block", "_kind")
+        routed = routed.unionByName(p.select(*ROUTED_COLUMNS))
+    routed = routed.repartitionByRange(max(1, n_partitions), "_block").sortWithinPartitions("_block", "_kind")
     return routed.mapInPandas(topk_kernel.block_top_k(k, user_chunk), FLAT_RECS_SCHEMA)
 
 
