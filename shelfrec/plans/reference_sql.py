@@ -216,3 +216,8 @@ INTERACTIONS_SQL = f"SELECT {_COLS} FROM interactions"
 REVIEWS_SQL = """
 SELECT review_id, user_ref, book_ref, rating, review_text, date_added, date_updated, read_at, started_at,
        n_votes, n_comments, ingested_at FROM reviews"""
+
+# Genre records with each vote list read as a label → votes map.
+GENRE_RECORDS_AS_MAP_SQL = """
+SELECT book_ref, map_from_entries(list_transform(genres, lambda g: {'k': g.genre, 'v': g.votes})) AS genres
+FROM book_genres"""
