@@ -133,3 +133,31 @@ def implicit_strength(
         .groupBy("user_id", "book_id")
         .agg(F.max(per_row).alias("strength"))
     )
+
+
+def ratings_from_reviews(
+    interactions: DataFrame,
+    signal: DataFrame,
+    users: DataFrame,
+    exclude_pairs: DataFrame,
+) -> DataFrame:
+    """Extra training ratings taken from reviews for unrated shelvings.
+
+    A shelving of one of ``users`` with no star rating (0 or NULL) gets the
+    rating of the user's latest review of that book when it is 1–5. Pairs in
+    ``exclude_pairs`` (held-out pairs) are never added, so nothing leaks into
+    training. One row per (user_id, book_id): ``user_id, book_id, rating``.
+    """
+    unrated = (
+        interactions.where((F.col("rating").isNull() | (F.col("rating") == 0)) & F.col("book_id").isNotNull())
+        .join(users.select("user_id").distinct(), on="user_id", how="left_semi")
+        .select("user_id", "book_id")
+        .distinct()
+    )
+    reviewed = signal.where(F.col("review_rating").between(1, 5)).select(
+        "user_id", "book_id", F.col("review_rating").alias("rating")
+    )
+    return (
+        unrated.join(reviewed, on=["user_id", "book_id"], how="inner")
+        .join(exclude_pairs.select("user_id", "book_id").distinct(), on=["user_id", "book_id"], how="left_anti")
+    )

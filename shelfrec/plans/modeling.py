@@ -16,14 +16,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfrec.operators import model as mdl
-from shelfrec.operators.catalog import implicit_strength
+from shelfrec.operators.catalog import (
+    implicit_strength,
+    latest_review_versions,
+    ratings_from_reviews,
+    review_interaction_signal,
+)
 from shelfrec.operators.metrics import mean_average_precision
 from shelfrec.operators.prepare import validate_training_ids
 from shelfrec.operators.profile import describe_splits
 from shelfrec.operators.recommend import top_k_by_dot
 from shelfrec.operators.scoring import constant_rmse, mean_rating, predict, rmse_by_group, round_predictions
 from shelfrec.plans.preparation import PreparedSplits, prepare, raw_interactions
-from shelfrec.sources.tables import persist, write_parquet
+from shelfrec.sources.tables import persist, read_table, write_parquet
 
 GRID_SCHEMA = T.StructType(
     [
@@ -283,3 +288,46 @@ def next_books(spark: SparkSession, base_dir: str, k: int = 10, rank: int = 10,
     p = prepare(spark, base_dir, modulus=1, count_stages=False)
     factors = fit_train(p, rank, mdl.COLD_REG, max_iter=max_iter)
     return top_k_by_dot(factors.users, factors.items, k)
+
+
+def review_augmented_als(spark: SparkSession, base_dir: str, modulus: int = 1, k: int = 500) -> DataFrame:
+    """Does the review feed improve the explicit model?
+
+    Unrated shelvings that the user reviewed with 1–5 stars become extra
+    training ratings (held-out pairs excluded). The plain and the augmented
+    model (rank 50, λ 0.09) are scored on the same test rows (those both can
+    score): rounded RMSE, MAP of top-k lists, and the number of training rows.
+    Output rows ``model, metric, value``.
+    """
+    p = prepare(spark, base_dir, modulus, count_stages=False)
+    latest = latest_review_versions(read_table(spark, base_dir, "reviews"))
+    signal = review_interaction_signal(latest, read_table(spark, base_dir, "user_map"), read_table(spark, base_dir, "book_map"))
+    held_pairs = p.held_out().select("user_id", "book_id")
+    extra = ratings_from_reviews(raw_interactions(spark, base_dir), signal, p.frame("train"), held_pairs)
+    train = p.frame("train").select("user_id", "book_id", "rating")
+    augmented = train.unionByName(extra)
+    test = p.frame("test")
+    out = []
+    fits = {}
+    for name, rows in (("plain", train), ("review_augmented", augmented)):
+        accepted, _ = validate_training_ids(rows)
+        accepted = persist(accepted)
+        fits[name] = (mdl.als_fit(accepted, rank=mdl.FINAL_RANK, reg_param=mdl.FINAL_REG), accepted.count())
+        accepted.unpersist()
+    common = test
+    for f, _ in fits.values():
+        common = common.join(f.users.select(F.col("id").alias("user_id")), "user_id", "left_semi").join(
+            f.items.select(F.col("id").alias("book_id")), "book_id", "left_semi"
+        )
+    common = persist(common)
+    for name, (f, n_train) in fits.items():
+        r = rmse_by_group(round_predictions(predict(common, f.users, f.items)), None).first()
+        m = mean_average_precision(top_k_by_dot(f.users, f.items, k), test).first()
+        out += [
+            (name, "test_rmse_rounded", r["rmse"]),
+            (name, "n_scored", float(r["n_scored"])),
+            (name, "test_map", m["map"]),
+            (name, "n_train", float(n_train)),
+        ]
+    common.unpersist()
+    return spark.createDataFrame(out, "model string, metric string, value double")

@@ -81,3 +81,20 @@ def test_centroids_and_cold_factors_are_weighted_means(spark):
     cold = {r.book_id: r.features for r in cold_item_factors(items, genres, genre_centroids(items, genres), catalogue).collect()}
     assert set(cold) == {3}
     assert cold[3] == pytest.approx([0.75 * 0.25, 0.25 * 0.25 + 0.75])
+
+
+def test_ratings_from_reviews_fill_only_unrated_training_pairs(spark):
+    inter = spark.createDataFrame(
+        [(1, 10, 1, 0, 1), (1, 11, 1, 4, 1), (1, 12, 0, None, 1), (1, 13, 0, 0, 1), (2, 10, 1, 0, 1), (1, 14, 1, 0, 0)],
+        "user_id bigint, book_id bigint, is_read int, rating int, is_reviewed int",
+    )
+    signal = spark.createDataFrame(
+        [(1, 10, 5), (1, 11, 2), (1, 12, 0), (1, 13, 3), (2, 10, 4), (1, 14, 4)],
+        "user_id bigint, book_id bigint, review_rating int",
+    )
+    users = spark.createDataFrame([(1,)], "user_id bigint")
+    held = spark.createDataFrame([(1, 14)], "user_id bigint, book_id bigint")
+    got = sorted(tuple(r) for r in catalog.ratings_from_reviews(inter, signal, users, held).collect())
+    # 10: unrated and reviewed 5; 11 is rated; 12 reviewed without stars;
+    # 13: unrated and reviewed 3; user 2 is not a training user; 14 is held out.
+    assert got == [(1, 10, 5), (1, 13, 3)]
