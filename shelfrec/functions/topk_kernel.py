@@ -17,6 +17,8 @@ RECS_COLUMNS = ("user_id", "rank", "book_id", "score")
 
 KIND_USER, KIND_SEEN, KIND_ITEM = 0, 1, 2
 _LOW32 = np.uint64(0xFFFFFFFF)
+# Item ids are packed into the low 32 bits of a ranking key.
+_MAX_ID = 0xFFFFFFFF
 
 
 def _score_keys(scores: np.ndarray, item_ids: np.ndarray) -> np.ndarray:
@@ -59,16 +61,20 @@ class _BlockTopK:
         order = np.argsort(self.ids, kind="stable")
         self.sorted_ids = self.ids[order]
         self.sorted_pos = order
-        if self.seen:
+        if self.seen and len(self.ids):
             su = np.concatenate([s[0] for s in self.seen])
             si = np.concatenate([s[1] for s in self.seen])
-            pos = self.sorted_pos[np.searchsorted(self.sorted_ids, su)]
-            self.seen_keys = np.unique((pos.astype(np.uint64) << np.uint64(32)) | si.astype(np.uint64))
+            at = np.minimum(np.searchsorted(self.sorted_ids, su), len(self.sorted_ids) - 1)
+            known = (self.sorted_ids[at] == su) & (si >= 0) & (si <= _MAX_ID)
+            pos = self.sorted_pos[at[known]]
+            self.seen_keys = np.unique((pos.astype(np.uint64) << np.uint64(32)) | si[known].astype(np.uint64))
         else:
             self.seen_keys = None
         self.ready = True
 
     def add_items(self, item_ids: np.ndarray, item_vecs: np.ndarray) -> None:
+        if len(item_ids) and (item_ids.min() < 0 or item_ids.max() > _MAX_ID):
+            raise ValueError("item ids must lie in 0..4294967295 for top-k ranking")
         if not self.ready:
             self._prepare()
         n_users = len(self.ids)
