@@ -47,6 +47,7 @@ REVIEWS = (
 
 
 def test_latest_version_ignores_arrival_order(spark):
+    # Made-up review versions: an older version of r1 arrives last, r2 twice.
     rows = [
         _review("r1", 5, 6, "new\ntext ✓", 4),
         _review("r1", 2, 300, "old, arrived late", 1),

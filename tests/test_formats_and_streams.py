@@ -43,6 +43,7 @@ def test_reviews_json_round_trip(spark, odd_dir):
         os.path.join(d, "json")
     )
     with open(os.path.join(d, "json", "zz-broken.json"), "w") as f:
+        # A deliberately malformed line, made up for the test.
         f.write("{not json\n")
     table, n_bad = cj.ingest_reviews_json(spark, os.path.join(d, "json"), os.path.join(d, "out"))
     assert n_bad == 1
@@ -53,6 +54,7 @@ def test_genre_json_keeps_labels_as_keys(spark):
     d = _tmp()
     src = os.path.join(d, "g.json")
     with open(src, "w") as f:
+        # Made-up genre records: a label with a comma and capitals, one with spaces, an empty map.
         f.write('{"book_ref":"b1","genres":{"Mystery, Crime":3," essays ":null}}\n{"book_ref":"b2","genres":{}}\n')
     out = {r.book_ref: r.genres for r in cj.convert_genres_json(spark, src, os.path.join(d, "out")).collect()}
     assert out == {"b1": {"Mystery, Crime": 3, " essays ": None}, "b2": {}}
