@@ -94,13 +94,17 @@ def latest_review_versions(reviews: DataFrame) -> DataFrame:
 
 
 def review_interaction_signal(latest: DataFrame, user_map: DataFrame, book_map: DataFrame) -> DataFrame:
-    """Per (user_id, book_id): review count, latest rating and length, total votes."""
+    """Per (user_id, book_id): review count, latest rating and length, total votes.
+
+    ``latest`` holds one row per review_id (``latest_review_versions``), so
+    counting rows counts distinct reviews without a distinct aggregation.
+    """
     keyed = latest.join(user_map.select("user_ref", "user_id"), on="user_ref", how="inner").join(
         book_map.select("book_ref", "book_id"), on="book_ref", how="inner"
     )
     chars = F.length(F.coalesce(F.col("review_text"), F.lit(""))).cast("int")
     return keyed.groupBy("user_id", "book_id").agg(
-        F.countDistinct("review_id").alias("n_reviews"),
+        F.count(F.lit(1)).alias("n_reviews"),
         F.max(F.struct("date_updated", "review_id", F.col("rating").alias("r"), chars.alias("c"))).alias("_l"),
         F.sum(F.col("n_votes").cast("bigint")).alias("total_votes"),
     ).select(
