@@ -105,6 +105,8 @@ def block_count(train: DataFrame) -> int:
     than twice the cluster's default parallelism.
     """
     n = train.count()
+    if n == 0:
+        raise ValueError("no training rows: the model needs at least one rating with valid ids")
     cores = train.sparkSession.sparkContext.defaultParallelism
     by_cores = min(cores, math.ceil(n / MIN_RATINGS_PER_BLOCK))
     by_size = math.ceil(n / RATINGS_PER_BLOCK)

@@ -82,3 +82,9 @@ def test_top_k_and_map_match_mllib(spark, fitted):
     for ours_name, theirs_name in (("precision", "precisionAtK"), ("ndcg", "ndcgAtK"), ("recall", "recallAtK"), ("map", "meanAveragePrecisionAtK")):
         ref = ev.setMetricName(theirs_name).setK(5).evaluate(joined)
         assert at[(5, ours_name)] == pytest.approx(ref, abs=1e-9), ours_name
+
+
+def test_fit_on_no_rows_is_a_clear_error(spark):
+    empty = spark.createDataFrame([], "user_id bigint, book_id bigint, rating int")
+    with pytest.raises(ValueError, match="no training rows"):
+        als_fit(empty, rank=4)
