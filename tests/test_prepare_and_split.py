@@ -130,3 +130,15 @@ def test_holdout_items_withholds_whole_books(spark, odd_dir):
     both = out.groupBy("book_id").agg(F.countDistinct("role").alias("n")).where("n > 1")
     assert both.count() == 0
     assert out.where("book_id IS NULL").count() == 0
+
+
+@pytest.mark.parametrize("by", ["row", "user"])
+def test_prepare_counts_add_up_and_reruns_agree(spark, odd_dir, by):
+    from shelfrec.plans.preparation import prepare
+
+    first = prepare(spark, odd_dir, modulus=4, by=by)
+    counts = {r.stage: r.n_rows for r in first.counts.collect()}
+    assert counts["train"] + counts["validation"] + counts["test"] == counts["sampled"]
+    assert counts["raw"] >= counts["rated"] >= counts["active"] >= counts["sampled"]
+    again = prepare(spark, odd_dir, modulus=4, by=by, count_stages=False)
+    assert rows_of(first.rows) == rows_of(again.rows)
