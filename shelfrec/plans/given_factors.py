@@ -119,18 +119,22 @@ def recommend_user_subset(
 
 
 def explode_recommendations(user_factors: DataFrame, book_factors: DataFrame, k: int = 500) -> DataFrame:
+    """Top-k lists as one row per entry: ``user_id, rank, book_id, score``."""
     return rec.explode_recommendations(recommend_top_k(user_factors, book_factors, k))
 
 
 def rec_item_ids(user_factors: DataFrame, book_factors: DataFrame, k: int = 500) -> DataFrame:
+    """Each user's top-k book ids, best first: ``user_id, book_ids``."""
     return rec.rec_item_ids(recommend_top_k(user_factors, book_factors, k))
 
 
 def round_rec_scores(user_factors: DataFrame, book_factors: DataFrame, k: int = 500) -> DataFrame:
+    """Nested top-k lists with every score rounded to a whole number, order kept."""
     return rec.round_rec_scores(recommend_top_k(user_factors, book_factors, k))
 
 
 def recommendations_preview(user_factors: DataFrame, book_factors: DataFrame, k: int = 500, n: int = 50) -> DataFrame:
+    """The first ``n`` list rows in (user_id, rank) order, for inspection."""
     return rec.recommendations_preview(explode_recommendations(user_factors, book_factors, k), n)
 
 
