@@ -119,8 +119,12 @@ def recommend_user_subset(
 
 
 def explode_recommendations(user_factors: DataFrame, book_factors: DataFrame, k: int = 500) -> DataFrame:
-    """Top-k lists as one row per entry: ``user_id, rank, book_id, score``."""
-    return rec.explode_recommendations(recommend_top_k(user_factors, book_factors, k))
+    """Top-k lists as one row per entry: ``user_id, rank, book_id, score``.
+
+    The ranking kernel already yields this flat form, so the lists are never
+    nested and exploded again (which would cost a grouping shuffle).
+    """
+    return rec.top_k_by_dot(user_factors, book_factors, k)
 
 
 def rec_item_ids(user_factors: DataFrame, book_factors: DataFrame, k: int = 500) -> DataFrame:
