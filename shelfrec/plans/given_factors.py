@@ -16,7 +16,7 @@ from shelfrec.operators.coldstart import cold_item_factors, genre_centroids
 from shelfrec.operators.metrics import mean_average_precision, ranking_metrics_at_k
 from shelfrec.operators.scoring import predict, rmse_by_group, round_predictions
 from shelfrec.plans.preparation import prepare
-from shelfrec.sources.tables import INTERACTION_COLUMNS, read_table
+from shelfrec.sources.tables import INTERACTION_COLUMNS, materialize, read_table
 
 
 def predict_held_out(
@@ -67,7 +67,7 @@ def map_held_out(
 ) -> DataFrame:
     """``split, n_users, map`` of every user's top-k list on validation and test."""
     p = prepare(spark, base_dir, modulus, count_stages=False)
-    recs = rec.top_k_by_dot(user_factors, book_factors, k)
+    recs = materialize(rec.top_k_by_dot(user_factors, book_factors, k), "lists")
     parts = [
         mean_average_precision(recs, p.frame(s)).select(F.lit(s).alias("split"), "n_users", "map")
         for s in ("validation", "test")
@@ -85,7 +85,7 @@ def ranking_metrics_held_out(
 ) -> DataFrame:
     """``split, k, metric, value``: precision, recall, MAP and NDCG at each k."""
     p = prepare(spark, base_dir, modulus, count_stages=False)
-    recs = rec.top_k_by_dot(user_factors, book_factors, max(ks))
+    recs = materialize(rec.top_k_by_dot(user_factors, book_factors, max(ks)), "lists")
     parts = [
         ranking_metrics_at_k(recs, p.frame(s), ks).select(F.lit(s).alias("split"), "k", "metric", "value")
         for s in ("validation", "test")
