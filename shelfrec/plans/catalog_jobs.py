@@ -61,7 +61,7 @@ def implicit_strength(spark: SparkSession, base_dir: str) -> DataFrame:
 def reviews_latest_version(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The newest version of every review, saved as a table."""
     out = out_dir or new_run_dir(spark, "reviews-latest")
-    write_parquet(catalog.latest_review_versions(read_table(spark, base_dir, "reviews")), out, mode="overwrite")
+    write_parquet(catalog.latest_review_versions(read_table(spark, base_dir, "reviews")), out)
     return spark.read.parquet(out).select(*REVIEW_COLUMNS)
 
 
@@ -82,14 +82,14 @@ def convert_interactions_csv(spark: SparkSession, csv_path: str, out_path: str)
     Returns the written table and the number of rows read.
     """
     df = read_interactions_csv(spark, csv_path, header=True)
-    write_parquet(df, out_path, mode="overwrite")
+    write_parquet(df, out_path)
     written = spark.read.parquet(out_path)
     return written, written.count()
 
 
 def convert_genres_json(spark: SparkSession, json_path: str, out_path: str) -> DataFrame:
     """Read genre vote records (JSON lines, declared map schema) and save as Parquet."""
-    write_parquet(read_genre_records_json(spark, json_path), out_path, mode="overwrite")
+    write_parquet(read_genre_records_json(spark, json_path), out_path)
     return spark.read.parquet(out_path)
 
 
@@ -101,6 +101,6 @@ def ingest_reviews_json(spark: SparkSession, json_path: str, out_path: str) -> t
     """
     df = read_reviews_json(spark, json_path).cache()
     n_bad = df.where(df[CORRUPT_COLUMN].isNotNull()).count()
-    write_parquet(df.select(*REVIEW_COLUMNS), out_path, mode="overwrite")
+    write_parquet(df.select(*REVIEW_COLUMNS), out_path)
     df.unpersist()
     return spark.read.parquet(out_path), n_bad

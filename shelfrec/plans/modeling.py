@@ -43,18 +43,22 @@ GRID_SCHEMA = T.StructType(
 GRID_PARALLELISM = 4
 
 
-def fit_train(p: PreparedSplits, rank: int, reg_param: float, **kwargs) -> mdl.Factors:
-    """Validate ids of the train split, quarantine rejects, fit on the rest."""
+def fit_train(p: PreparedSplits, rank: int, reg_param: float, quarantine: str = "quarantine", **kwargs) -> mdl.Factors:
+    """Validate ids of the train split, quarantine rejects, fit on the rest.
+
+    Rejected rows are written to ``<splits folder>/<quarantine>``, a new
+    folder; nothing already there is replaced.
+    """
     factors, rejected = mdl.checked_fit(p.frame("train"), rank=rank, reg_param=reg_param, **kwargs)
-    write_parquet(rejected, f"{p.path}/quarantine", mode="overwrite")
+    write_parquet(rejected, f"{p.path}/{quarantine}")
     return factors
 
 
 def save_factors(factors: mdl.Factors, out_dir: str) -> mdl.Factors:
     """Write the user and book factor tables and return them read back."""
     spark = factors.users.sparkSession
-    write_parquet(factors.users, f"{out_dir}/user_factors", mode="overwrite")
-    write_parquet(factors.items, f"{out_dir}/book_factors", mode="overwrite")
+    write_parquet(factors.users, f"{out_dir}/user_factors")
+    write_parquet(factors.items, f"{out_dir}/book_factors")
     return mdl.Factors(
         spark.read.parquet(f"{out_dir}/user_factors"), spark.read.parquet(f"{out_dir}/book_factors"), factors.model
     )
@@ -94,11 +98,11 @@ def evaluate(p: PreparedSplits, factors: mdl.Factors, k: int = 500) -> DataFrame
 def train_evaluate(spark: SparkSession, base_dir: str, modulus: int = 100, k: int = 500) -> DataFrame:
     """Fit at rank 50, λ 0.09 on train; rounded RMSE on validation and test; test MAP."""
     p = prepare(spark, base_dir, modulus)
-    write_parquet(describe_splits(p.rows), f"{p.path}/profile", mode="overwrite")
+    write_parquet(describe_splits(p.rows), f"{p.path}/profile")
     factors = fit_train(p, mdl.FINAL_RANK, mdl.FINAL_REG)
     save_factors(factors, p.path)
     result = evaluate(p, factors, k)
-    write_parquet(result.coalesce(1), f"{p.path}/metrics", mode="overwrite")
+    write_parquet(result.coalesce(1), f"{p.path}/metrics")
     return spark.read.parquet(f"{p.path}/metrics")
 
 
@@ -110,7 +114,7 @@ def validated_inputs(train_rows: DataFrame, held: DataFrame, quarantine_path: st
     are released when the block ends, whatever happens inside it.
     """
     accepted, rejected = validate_training_ids(train_rows)
-    write_parquet(rejected, quarantine_path, mode="overwrite")
+    write_parquet(rejected, quarantine_path)
     train, held = persist(accepted), persist(held)
     try:
         yield train, held
@@ -162,7 +166,7 @@ def tune_train_evaluate(
     p = prepare(spark, base_dir, modulus, count_stages=False)
     grid = _grid(spark, p, mdl.grid_points(ranks, reg_params), p.held_out(), parallelism)
     best = mdl.select_best(grid).first()
-    factors = fit_train(p, int(best["rank"]), float(best["reg_param"]))
+    factors = fit_train(p, int(best["rank"]), float(best["reg_param"]), quarantine="quarantine_refit")
     ev = {(r["split"], r["metric"]): r["value"] for r in evaluate(p, factors).collect()}
     rows = [
         ("chosen_rank", float(best["rank"])),
@@ -207,7 +211,7 @@ def recommend_all_users(spark: SparkSession, base_dir: str, modulus: int = 100,
     """Top-k books for every trained user from the final model, saved as a table."""
     p = prepare(spark, base_dir, modulus, count_stages=False)
     factors = save_factors(fit_train(p, mdl.FINAL_RANK, mdl.FINAL_REG), p.path)
-    write_parquet(top_k_by_dot(factors.users, factors.items, k), f"{p.path}/recommendations", mode="overwrite")
+    write_parquet(top_k_by_dot(factors.users, factors.items, k), f"{p.path}/recommendations")
     return spark.read.parquet(f"{p.path}/recommendations")
 
 

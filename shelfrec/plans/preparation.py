@@ -86,12 +86,12 @@ def validate_training_ids(spark: SparkSession, base_dir: str, out_dir: str | Non
     out = out_dir or new_run_dir(spark, "quarantine")
     rated = rated_rows(spark, base_dir)
     _, rejected = prep.validate_training_ids(rated)
-    write_parquet(rejected, f"{out}/rejected", mode="overwrite")
+    write_parquet(rejected, f"{out}/rejected")
     reason = prep.rejection_reason()
     counts = rated.agg(
         F.count_if(reason.isNull()).alias("accepted"), F.count_if(reason.isNotNull()).alias("rejected")
     )
-    write_parquet(counts.coalesce(1), f"{out}/counts", mode="overwrite")
+    write_parquet(counts.coalesce(1), f"{out}/counts")
     return spark.read.parquet(f"{out}/rejected")
 
 
@@ -180,10 +180,10 @@ def prepare(
     raw = raw_interactions(spark, base_dir)
     rated = prep.rating_filter(raw)
     sampled = prep.active_user_rows(prep.sample_users(rated, modulus))
-    write_parquet(sampled, f"{out}/sampled", mode="overwrite")
+    write_parquet(sampled, f"{out}/sampled")
     sampled_t = spark.read.parquet(f"{out}/sampled")
     rows = sp.prepared_split_rows(sampled_t, seed, by=by)
-    write_parquet(rows, f"{out}/splits", mode="overwrite", partition_by=["split"])
+    write_parquet(rows, f"{out}/splits", partition_by=["split"])
     split_t = spark.read.parquet(f"{out}/splits").select(*INTERACTIONS_SCHEMA.names, "split")
     if count_stages:
         counts = raw_rated_active_counts(raw)
@@ -192,7 +192,7 @@ def prepare(
         for name in ("train", "validation", "test"):
             counts[name] = int(by_split.get(name, 0))
         counts_df = spark.createDataFrame(list(counts.items()), "stage string, n_rows bigint")
-        write_parquet(counts_df.coalesce(1), f"{out}/stage_counts", mode="overwrite")
+        write_parquet(counts_df.coalesce(1), f"{out}/stage_counts")
         counts_df = spark.read.parquet(f"{out}/stage_counts")
     else:
         counts_df = stage_counts({}, spark)

@@ -113,6 +113,8 @@ def read_reviews_json(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=None) -> str:
+    """Write a Parquet table. By default an existing path is an error, so a
+    job never replaces data it did not write."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
