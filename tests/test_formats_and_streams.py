@@ -139,3 +139,19 @@ def test_streaming_scores_equal_batch_scores(spark, odd_dir):
     want = batch.agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("rating"), 2))).alias("r")).first()
     got = jobs.current_prediction_rmse(spark, log).first()
     assert got.n_scored == want.n and abs(got.rmse - want.r) < 1e-9
+
+
+def test_conversion_never_replaces_an_existing_table(spark):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    d = _tmp()
+    src = os.path.join(d, "g.json")
+    with open(src, "w") as f:
+        # Made-up genre record.
+        f.write('{"book_ref":"b1","genres":{"essays":3}}\n')
+    out = os.path.join(d, "out")
+    cj.convert_genres_json(spark, src, out)
+    with pytest.raises(AnalysisException):
+        cj.convert_genres_json(spark, src, out)
+    assert spark.read.parquet(out).count() == 1
