@@ -64,3 +64,15 @@ def test_projection_matches_numpy_pca(spark, factors):
     assert books.x.var() >= books.y.var()
     assert set(out.where("side = 'user'").select("genre").distinct().toPandas().genre) == {None}
     assert books.set_index("id").loc[1, "genre"] == "horror"
+
+
+def test_speedup_report_has_one_row_per_setting(spark, factors):
+    from shelfrec.plans.retrieval_jobs import approx_search_speedup
+
+    uf, bf = factors
+    rows = approx_search_speedup(spark, uf, bf, k=20, settings=((8, 60), (16, 60))).collect()
+    assert [(r.n_clusters, r.candidates) for r in rows] == [(8, 60), (16, 60)]
+    for r in rows:
+        assert 0.5 <= r.min_recall <= r.mean_recall <= 1.0
+        assert 0 < r.work_fraction < 1
+        assert r.build_seconds > 0 and r.query_seconds > 0 and r.exact_seconds > 0
