@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from shelfrec.sources.tables import materialize, read_table
 
 LENGTH = 100
-#: Bytes of a core; shorter ones need fewer samples but match more often by chance.
-CORE = 24
+#: Bytes of a core: shorter ones need fewer samples but match by chance, and then suffixes are sorted one by one.
+CORE = 44
 #: Random 64-bit numbers for the 256 byte values, the same in every process.
 BYTE_HASHES = np.random.default_rng(0).integers(0, 1 << 64, 256, dtype=np.uint64)
 KEY = ["id", "copy"]
