@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
-from shelfrec.llm.words import SPACED_PIECES, PieceEncoder, in_blocks, load_tokenizer, merge_pieces, tokenizer_file
+from shelfrec.llm.words import SPACED_PIECES, PieceEncoder, hand_over_fewer_texts, in_blocks, load_tokenizer, merge_pieces, tokenizer_file
 from shelfrec.sources.tables import read_table
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -168,6 +168,7 @@ def encode_texts(documents: DataFrame, tokenizer_path: str, lexicon_pieces: int
     its special tokens become those tokens. A NULL or empty text has no ids.
     All rows and columns stay; a column named ``ids`` is replaced.
     """
+    hand_over_fewer_texts(documents.sparkSession)
     name = share_lexicon(
         documents.sparkSession, frequent_pieces(documents, tokenizer_path, lexicon_pieces), tokenizer_path
     )

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from shelfrec.llm.words import BARE_PIECES, PieceEncoder, in_blocks, merge_pieces, tokenizer_file
+from shelfrec.llm.words import BARE_PIECES, PieceEncoder, hand_over_fewer_texts, in_blocks, merge_pieces, tokenizer_file
 from shelfrec.sources.tables import new_run_dir, read_table, write_parquet
 
 WORD_BPE = "word_bpe_49k.json"
@@ -220,6 +220,7 @@ def word_ids(documents: DataFrame, tokenizer_path: str, end_id: int | None = END
 
     For tokenizers that drop white space. A NULL or empty text has only the end id.
     """
+    hand_over_fewer_texts(documents.sparkSession)
     end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
 
     @F.arrow_udf(BinaryType())

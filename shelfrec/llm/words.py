@@ -12,6 +12,7 @@ import re
 from collections.abc import Callable, Iterable
 
 import numpy as np
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 #: Unicode white space, as tokenizer patterns understand ``\s``.
@@ -21,8 +22,18 @@ SPACE = "\t-\r \x85\xa0  -     　"
 SPACED_PIECES = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
 #: Runs of other characters alone, for tokenizers that drop white space.
 BARE_PIECES = re.compile(f"[^{SPACE}]+")
-#: Remembered pieces of a worker, about 200 MB; beyond that it starts afresh.
-REMEMBERED = 1_000_000
+#: Remembered pieces of a worker, about 150 MB; beyond that it starts afresh.
+REMEMBERED = 700_000
+
+
+def hand_over_fewer_texts(spark: SparkSession, rows: int = 1_000) -> None:
+    """Let Spark pass at most so many rows to Python at once: texts are large, and a batch is held whole.
+
+    This sets the session's ``spark.sql.execution.arrow.maxRecordsPerBatch`` if it is higher.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= rows:
+        spark.conf.set(setting, rows)
 
 
 def tokenizer_file(name: str) -> str:
