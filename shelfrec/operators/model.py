@@ -32,6 +32,7 @@ COLD_RANKS = (10, 15, 20, 25, 30, 35, 40, 45)
 # and every core gets a block once there are enough ratings to share.
 RATINGS_PER_BLOCK = 500_000
 MIN_RATINGS_PER_BLOCK = 10_000
+USUAL_BLOCKS = 8
 
 FINAL_RANK, FINAL_REG = 50, 0.09
 COLD_RANK, COLD_REG = 10, 0.14
@@ -100,17 +101,15 @@ def factors_of(model: ALSModel) -> Factors:
 def block_count(train: DataFrame) -> int:
     """ALS blocks for a training set.
 
-    At least one block per core while blocks keep ``MIN_RATINGS_PER_BLOCK``
-    ratings, more when blocks would exceed ``RATINGS_PER_BLOCK``; never more
-    than twice the cluster's default parallelism.
+    Up to ``USUAL_BLOCKS`` while blocks keep ``MIN_RATINGS_PER_BLOCK`` ratings,
+    more when blocks would exceed ``RATINGS_PER_BLOCK``. Starting factors depend
+    on the blocks, so their number follows from the data alone: the same rows
+    and seed give the same model on any cluster.
     """
     n = train.count()
     if n == 0:
         raise ValueError("no training rows: the model needs at least one rating with valid ids")
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    by_cores = min(cores, math.ceil(n / MIN_RATINGS_PER_BLOCK))
-    by_size = math.ceil(n / RATINGS_PER_BLOCK)
-    return max(1, min(2 * cores, max(by_cores, by_size)))
+    return max(min(USUAL_BLOCKS, math.ceil(n / MIN_RATINGS_PER_BLOCK)), math.ceil(n / RATINGS_PER_BLOCK))
 
 
 def als_fit(

@@ -287,11 +287,13 @@ def next_books(spark: SparkSession, base_dir: str, k: int = 10, rank: int = 10,
 
     Rated rows of active users, the seeded 60/20/20 row split, a small
     non-negative model fitted on train, and each trained user's ``k`` best
-    books as ranked rows. No user sampling, so every active user is served.
+    books as ranked rows. Books already on the user's shelf, read or not, are
+    left out. No user sampling, so every active user is served.
     """
     p = prepare(spark, base_dir, modulus=1, count_stages=False)
     factors = fit_train(p, rank, mdl.COLD_REG, max_iter=max_iter)
-    return top_k_by_dot(factors.users, factors.items, k)
+    shelved = raw_interactions(spark, base_dir).select("user_id", "book_id")
+    return top_k_by_dot(factors.users, factors.items, k, exclude=shelved)
 
 
 def review_augmented_als(spark: SparkSession, base_dir: str, modulus: int = 1, k: int = 500) -> DataFrame:

@@ -184,7 +184,8 @@ def prepare(
     sampled_t = spark.read.parquet(f"{out}/sampled")
     rows = sp.prepared_split_rows(sampled_t, seed, by=by)
     write_parquet(rows, f"{out}/splits", partition_by=["split"])
-    split_t = spark.read.parquet(f"{out}/splits").select(*INTERACTIONS_SCHEMA.names, "split")
+    # The schema is declared because an empty sample leaves no file to read it from.
+    split_t = spark.read.schema(rows.schema).parquet(f"{out}/splits").select(*INTERACTIONS_SCHEMA.names, "split")
     if count_stages:
         counts = raw_rated_active_counts(raw)
         counts["sampled"] = sampled_t.count()

@@ -125,12 +125,15 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partiti
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate tables.
 
-    This is the session's ``spark.checkpoint.dir``. When a session has none
-    (a local test session), one is set below the warehouse folder.
+    This is the session's ``spark.checkpoint.dir``. A local session without one
+    gets a folder below the warehouse; on a cluster that is an error, because
+    executors may not see the same folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         current = f"{warehouse.rstrip('/')}/_checkpoints"
         sc.setCheckpointDir(current)

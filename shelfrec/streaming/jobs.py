@@ -13,6 +13,7 @@ after a failure appends identical rows, so replays never double count.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,8 +40,10 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).limit(0).collect()
         return True
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
 
 
 # -- interactions ----------------------------------------------------------
@@ -227,37 +230,25 @@ def review_counts_daily_stream(
     source_dir: str,
     log_dir: str,
     checkpoint_dir: str,
-    dedupe_horizon: str = "400 days",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Distinct new reviews per UTC day of writing, late arrivals included.
+    """Log which reviews were written on which UTC day, as they arrive.
 
-    Versions of a review are dropped as duplicates while they arrive within
-    ``dedupe_horizon`` of its first arrival (watermark on ``ingested_at``,
-    the arrival order), which bounds the deduplication state. Day counters
-    are never closed, so a row written long ago still counts when it lands.
+    Each batch appends its distinct ``day, review_id`` pairs. Later versions
+    and repeated deliveries only repeat pairs, however late they come, so the
+    query needs neither state nor a watermark; ``current_review_counts``
+    counts each review once.
     """
-    reviews = (
-        _review_stream(spark, source_dir, max_files_per_trigger)
-        .withColumn("_arrival", F.col("ingested_at").cast("timestamp"))
-        .withWatermark("_arrival", dedupe_horizon)
-        .dropDuplicatesWithinWatermark(["review_id"])
-    )
-    counts = reviews.groupBy(utc_day("date_added").alias("day")).agg(
-        F.count(F.lit(1)).alias("n_reviews")
-    )
+    arrived = _review_stream(spark, source_dir, max_files_per_trigger).select(utc_day("date_added").alias("day"), "review_id")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(log_dir)
+        batch.distinct().write.mode("append").parquet(log_dir)
 
-    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(
-        write_batch
-    )
+    writer = arrived.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write_batch)
     return _run(writer, available_now)
 
 
 def current_review_counts(spark: SparkSession, log_dir: str) -> DataFrame:
-    latest = spark.read.parquet(log_dir).groupBy("day").agg(F.max(F.struct("batch_id", "n_reviews")).alias("_l"))
-    return latest.select("day", F.col("_l.n_reviews").cast("bigint").alias("n_reviews"))
-
+    """``day, n_reviews``: distinct reviews by the day they were written."""
+    return spark.read.parquet(log_dir).groupBy("day").agg(F.count_distinct("review_id").alias("n_reviews"))

@@ -101,18 +101,20 @@ def test_daily_review_counts_stream_counts_late_rows_once(spark):
 
     d = _tmp()
     src, log, ckpt = os.path.join(d, "in"), os.path.join(d, "log"), os.path.join(d, "ckpt")
-    # Made-up feed: r1 gets a later version, r2 is delivered twice, r3 arrives
-    # 300 days after it was written.
+    # Made-up feed: r1 gets a later version, and another 910 days on; r2 is
+    # delivered twice; r3 and r4 arrive long after they were written.
     deliveries = [
         [_review_row("r1", 0, 0, 0), _review_row("r2", 0, 1, 1)],
         [_review_row("r2", 0, 1, 1), _review_row("r1", 0, 5, 6)],
         [_review_row("r3", -2, -2, 300)],
+        [_review_row("r1", 0, 910, 910)],
+        [_review_row("r4", -2, -2, 20)],
     ]
     for rows in deliveries:
         spark.createDataFrame(rows, REVIEWS_SCHEMA).coalesce(1).write.mode("append").parquet(src)
         jobs.review_counts_daily_stream(spark, src, log, ckpt)
     got = {str(r.day): r.n_reviews for r in jobs.current_review_counts(spark, log).collect()}
-    assert got == {"2015-03-01": 2, "2015-02-27": 1}
+    assert got == {"2015-03-01": 2, "2015-02-27": 2}
 
 
 def test_streaming_scores_equal_batch_scores(spark, odd_dir):
