@@ -44,7 +44,7 @@ def frequent_pieces(documents: DataFrame, tokenizer_path: str, limit: int = LEXI
             for texts in in_blocks(rows["text"].tolist()):
                 for text in texts:
                     counts.update(split(text or ""))
-                if len(counts) > 4 * limit:
+                if len(counts) > max(limit, 1 << 16):
                     yield pd.DataFrame(counts.items(), columns=["piece", "n"])
                     counts = Counter()
         yield pd.DataFrame(counts.items(), columns=["piece", "n"])

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from shelfrec.llm.components import connected_components
+from shelfrec.llm.words import hand_over_fewer_texts
 from shelfrec.sources.tables import materialize, read_table
 
 SHINGLE_WORDS = 3
@@ -113,6 +114,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     NULL only if the group has none). Texts without words have fingerprint
     zero and are linked like any other. An empty table gives an empty result.
     """
+    hand_over_fewer_texts(documents.sparkSession)
     marked = documents.select("doc_id", fingerprint(F.col("text").cast("binary")).alias("fingerprint"))
     marked = materialize(marked, "fingerprints")
     distinct = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct")

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfrec.llm.words import hand_over_fewer_texts
 from shelfrec.sources.tables import read_table
 
 #: Words count by their first letters, which joins inflected forms.
@@ -111,7 +112,7 @@ def stem_counts(documents: DataFrame, labels: DataFrame) -> DataFrame:
                 every.update(stems)
                 if toxic in (0, 1):
                     by_label[int(toxic)].update(stems)
-            if len(every) > 500_000:
+            if len(every) > 100_000:
                 yield table(every, by_label)
                 every, by_label = Counter(), {0: Counter(), 1: Counter()}
         yield table(every, by_label)
@@ -146,6 +147,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, fit_documents: int = F
     Labels with a NULL are ignored; a document labelled twice counts as toxic
     if any label says so. Without both kinds of labels no text is toxic.
     """
+    hand_over_fewer_texts(documents.sparkSession)
     clean = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     n = clean.count()
     if n > fit_documents:

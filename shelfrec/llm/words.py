@@ -22,8 +22,8 @@ SPACE = "\t-\r \x85\xa0  -     　"
 SPACED_PIECES = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
 #: Runs of other characters alone, for tokenizers that drop white space.
 BARE_PIECES = re.compile(f"[^{SPACE}]+")
-#: Remembered pieces of a worker, about 150 MB; beyond that it starts afresh.
-REMEMBERED = 700_000
+#: Remembered pieces of a worker, about 60 MB; beyond that it starts afresh.
+REMEMBERED = 250_000
 
 
 def hand_over_fewer_texts(spark: SparkSession, rows: int = 1_000) -> None:
