@@ -5,7 +5,8 @@ Manhattan distance between two embeddings never exceeds the number of
 differing bits, so a grid join in that space finds every possible partner:
 fingerprints two bits apart have a fingerprint halfway between them, whose
 grid cell lies within one step of both. Only fingerprints that share such a
-cell with another are verified. Verification is exact and never lists pairs:
+cell with another, and of these only the ones that share a third of their bits
+with another, are verified. Verification is exact and never lists pairs:
 two fingerprints differ in at most two bits just when flipping at most one
 bit of each can give the same value, and at most 65 fingerprints can reach
 one value.
@@ -82,17 +83,32 @@ def _cells_in_reach(cell: Column) -> Column:
     return F.array_compact(F.array(*around))
 
 
+def _thirds(mark: Column) -> Column:
+    """Three bit ranges of a fingerprint, each with its number; two differing bits leave one range alike."""
+    ranges = [(0, 21), (21, 21), (42, 22)]
+    return F.array(
+        *[
+            F.shiftleft(F.shiftrightunsigned(mark, start).bitwiseAND(F.lit((1 << bits) - 1)), 2).bitwiseOR(F.lit(k))
+            for k, (start, bits) in enumerate(ranges)
+        ]
+    )
+
+
+def _sharing(marks: DataFrame, keys: Column) -> DataFrame:
+    """The fingerprints that have one of their keys in common with another."""
+    keyed = marks.select("fingerprint", F.explode(keys).alias("key"))
+    shared = keyed.groupBy("key").count().where("count > 1").select("key")
+    return keyed.join(shared, "key", "left_semi").select("fingerprint").distinct()
+
+
 def fingerprint_links(marks: DataFrame) -> DataFrame:
     """Links that connect all distinct fingerprints at most two bits apart.
 
     ``marks`` has distinct values of ``fingerprint``. Every returned pair is
     that close, and every other such pair is connected through returned ones.
     """
-    reach = marks.withColumn("cell", _cell(F.col("fingerprint"))).select(
-        "fingerprint", F.explode(_cells_in_reach(F.col("cell"))).alias("cell")
-    )
-    shared = reach.groupBy("cell").count().where("count > 1").select("cell")
-    near = reach.join(shared, "cell", "left_semi").select("fingerprint").distinct()
+    near = _sharing(marks.withColumn("cell", _cell(F.col("fingerprint"))), _cells_in_reach(F.col("cell")))
+    near = _sharing(materialize(near, "near"), _thirds(F.col("fingerprint")))
     flips = [F.col("fingerprint")] + [
         F.col("fingerprint").bitwiseXOR(F.shiftleft(F.lit(1).cast("long"), k)) for k in range(64)
     ]
