@@ -37,8 +37,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each text's token ids and check that they decode to the text."""
-    path = words.tokenizer_file(bpe.BYTE_BPE)
-    decoded = bpe.decode_ids(bpe.encode_texts(docs, path), path)
+    decoded = bpe.round_trip(docs, words.tokenizer_file(bpe.BYTE_BPE))
     intact = F.coalesce("text", F.lit("")) == F.col("decoded")
     return decoded.select(
         *docs.columns, "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), intact.alias("round_trip")

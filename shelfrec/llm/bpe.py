@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
-from shelfrec.llm.words import SPACED_PIECES, PieceEncoder, hand_over_fewer_texts, in_blocks, load_tokenizer, merge_pieces, tokenizer_file
+from shelfrec.llm.words import SPACED_PIECES, PieceEncoder, hand_over_fewer_texts, in_blocks, merge_pieces, token_bytes, tokenizer_file
 from shelfrec.sources.tables import read_table
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -161,6 +161,23 @@ def _encoder(lexicon_name: str, tokenizer_path: str) -> PieceEncoder:
     return PieceEncoder(tokenizer_path, SPACED_PIECES, encode)
 
 
+def _encode(text: pa.Array, lexicon_name: str, tokenizer_path: str) -> pa.Array:
+    encoder = _encoder(lexicon_name, tokenizer_path)
+    return pa.array([i for texts in in_blocks(text.to_pylist()) for i in encoder(texts)], pa.binary())
+
+
+def _decode(ids: pa.Array, tokenizer_path: str) -> pa.Array:
+    of = token_bytes(tokenizer_path).__getitem__
+    texts = (b"".join(map(of, np.frombuffer(i.as_py() or b"", "<u4").tolist())) for i in ids)
+    return pa.array([t.decode("utf-8", "replace") for t in texts], pa.string())
+
+
+def _corpus_lexicon(documents: DataFrame, tokenizer_path: str, lexicon_pieces: int) -> str:
+    hand_over_fewer_texts(documents.sparkSession)
+    pieces = frequent_pieces(documents, tokenizer_path, lexicon_pieces)
+    return share_lexicon(documents.sparkSession, pieces, tokenizer_path)
+
+
 def encode_texts(documents: DataFrame, tokenizer_path: str, lexicon_pieces: int = LEXICON_PIECES) -> DataFrame:
     """Add ``ids``: each whole text's token ids as little-endian unsigned 32-bit integers.
 
@@ -168,53 +185,46 @@ def encode_texts(documents: DataFrame, tokenizer_path: str, lexicon_pieces: int
     its special tokens become those tokens. A NULL or empty text has no ids.
     All rows and columns stay; a column named ``ids`` is replaced.
     """
-    hand_over_fewer_texts(documents.sparkSession)
-    name = share_lexicon(
-        documents.sparkSession, frequent_pieces(documents, tokenizer_path, lexicon_pieces), tokenizer_path
-    )
+    name = _corpus_lexicon(documents, tokenizer_path, lexicon_pieces)
 
     @F.arrow_udf(BinaryType())
     def encode(text: pa.Array) -> pa.Array:
-        encoder = _encoder(name, tokenizer_path)
-        return pa.array([i for texts in in_blocks(text.to_pylist()) for i in encoder(texts)], pa.binary())
+        return _encode(text, name, tokenizer_path)
 
     return documents.withColumn("ids", encode("text"))
 
 
-@functools.cache
-def token_bytes(path: str) -> list[bytes]:
-    """The bytes of every token of a byte-level BPE, by id.
-
-    Such vocabularies write a byte as the character of that number if it is
-    visible, and as the next free character from 256 on otherwise.
-    """
-    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    hidden = [b for b in range(256) if b not in visible]
-    byte_of = {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
-    vocabulary = load_tokenizer(path).get_vocab(with_added_tokens=True)
-    table = [b""] * (max(vocabulary.values()) + 1)
-    for token, i in vocabulary.items():
-        table[i] = bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) else token.encode()
-    return table
-
-
 def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``decoded``: the text that ``ids`` stand for; bytes that are no UTF-8 become U+FFFD."""
 
     @F.arrow_udf(StringType())
     def decode(ids: pa.Array) -> pa.Array:
-        of = token_bytes(tokenizer_path).__getitem__
-        texts = (b"".join(map(of, np.frombuffer(i.as_py() or b"", "<u4").tolist())) for i in ids)
-        return pa.array([t.decode("utf-8", "replace") for t in texts], pa.string())
+        return _decode(ids, tokenizer_path)
 
     return encoded.withColumn("decoded", decode("ids"))
 
 
+def round_trip(documents: DataFrame, tokenizer_path: str, lexicon_pieces: int = LEXICON_PIECES) -> DataFrame:
+    """Add ``ids`` and ``decoded``, as ``encode_texts`` and ``decode_ids`` do one after the other.
+
+    One Python worker a task does both, instead of two that each hold a tokenizer.
+    """
+    name = _corpus_lexicon(documents, tokenizer_path, lexicon_pieces)
+
+    @F.arrow_udf("ids binary, decoded string")
+    def both(text: pa.Array) -> pa.Array:
+        ids = _encode(text, name, tokenizer_path)
+        return pa.StructArray.from_arrays([ids, _decode(ids, tokenizer_path)], ["ids", "decoded"])
+
+    result = both("text")
+    return documents.withColumns({"ids": result["ids"], "decoded": result["decoded"]})
+
+
 def token_digests_job(spark: SparkSession, base_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Encode and decode every text of the corpus; digests of ids and decoded text."""
     path = tokenizer_path or tokenizer_file(BYTE_BPE)
     documents = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    return decode_ids(encode_texts(documents, path), path).select(
+    return round_trip(documents, path).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

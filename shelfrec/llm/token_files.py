@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from shelfrec.llm.words import BARE_PIECES, PieceEncoder, hand_over_fewer_texts, in_blocks, merge_pieces, tokenizer_file
+from shelfrec.llm.words import BARE_ALIKE, BARE_PIECES, PieceEncoder, hand_over_fewer_texts, in_blocks, merge_pieces, tokenizer_file
 from shelfrec.sources.tables import new_run_dir, read_table, write_parquet
 
 WORD_BPE = "word_bpe_49k.json"
@@ -212,7 +212,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 @functools.lru_cache(maxsize=1)
 def _encoder(path: str) -> PieceEncoder:
-    return PieceEncoder(path, BARE_PIECES, functools.partial(merge_pieces, path))
+    return PieceEncoder(path, BARE_PIECES, functools.partial(merge_pieces, path, alike=BARE_ALIKE, between=" "))
 
 
 def word_ids(documents: DataFrame, tokenizer_path: str, end_id: int | None = END_ID) -> DataFrame:

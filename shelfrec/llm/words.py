@@ -17,13 +17,22 @@ from tokenizers import Tokenizer
 
 #: Unicode white space, as tokenizer patterns understand ``\s``.
 SPACE = "\t-\r \x85\xa0  -     　"
-#: Runs of other characters, each with a space before it if there is one. White
-#: space that remains stays together, except the last character before a run.
-SPACED_PIECES = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
-#: Runs of other characters alone, for tokenizers that drop white space.
-BARE_PIECES = re.compile(f"[^{SPACE}]+")
+#: A run of ASCII letters that no other letter follows: tokenizers always cut after it,
+#: and without the punctuation behind them far fewer words differ.
+_LETTERS = r"[A-Za-z]++(?![^\x00-\x7f])"
+#: Such letters and runs of other characters, each with a space before it if there is one.
+#: White space that remains stays together, except the last character before a run.
+SPACED_PIECES = re.compile(f" ?{_LETTERS}| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
+#: The same without white space, for tokenizers that drop it.
+BARE_PIECES = re.compile(f"{_LETTERS}|[^{SPACE}]+")
+#: Pieces that keep their length and their ids when others stand beside them: after a
+#: space of their own, or, with a space put between them, of visible ASCII characters.
+SPACED_ALIKE = re.compile(f" [^{SPACE}]+")
+BARE_ALIKE = re.compile("[!-~]+")
 #: Remembered pieces of a worker, about 60 MB; beyond that it starts afresh.
 REMEMBERED = 250_000
+#: Pieces handed to the tokenizer at once.
+TOGETHER = 1_000
 
 
 def hand_over_fewer_texts(spark: SparkSession, rows: int = 1_000) -> None:
@@ -51,10 +60,57 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
-def merge_pieces(path: str, pieces: list[str]) -> list[bytes]:
-    """Each piece's ids as little-endian unsigned 32-bit integers, by the tokenizer's own merges."""
-    encoded = load_tokenizer(path).encode_batch_fast(pieces, add_special_tokens=False)
-    return [np.array(e.ids, "<u4").tobytes() for e in encoded]
+@functools.cache
+def token_bytes(path: str) -> list[bytes]:
+    """The bytes of every token of a byte-level BPE, by id.
+
+    Such vocabularies write a byte as the character of that number if it is
+    visible, and as the next free character from 256 on otherwise.
+    """
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in visible]
+    byte_of = {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
+    vocabulary = load_tokenizer(path).get_vocab(with_added_tokens=True)
+    table = [b""] * (max(vocabulary.values()) + 1)
+    for token, i in vocabulary.items():
+        table[i] = bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) else token.encode()
+    return table
+
+
+@functools.cache
+def token_sizes(path: str) -> np.ndarray:
+    """How many bytes of text every token stands for, by id, without a mark for the end of a word."""
+    mark = (load_tokenizer(path).model.end_of_word_suffix or "").encode()
+    return np.array([len(t.removesuffix(mark)) for t in token_bytes(path)])
+
+
+def merge_pieces(path: str, pieces: list[str], alike: re.Pattern = SPACED_ALIKE, between: str = "") -> list[bytes]:
+    """Each piece's ids as little-endian unsigned 32-bit integers, by the tokenizer's own merges.
+
+    Pieces that match ``alike`` are encoded many at once, as one text with
+    ``between`` between them, and told apart by the lengths of their tokens.
+    """
+    encode = functools.partial(load_tokenizer(path).encode_batch_fast, add_special_tokens=False)
+    out: list[bytes] = [b""] * len(pieces)
+    joined = [k for k, p in enumerate(pieces) if alike.fullmatch(p)]
+    alone = sorted(set(range(len(pieces))).difference(joined))
+    for a in range(0, len(joined), TOGETHER):
+        group = joined[a : a + TOGETHER]
+        ids = np.array(encode([between.join(pieces[k] for k in group)])[0].ids, "<u4")
+        reached = np.cumsum(token_sizes(path)[ids])
+        wanted = np.cumsum([len(pieces[k].encode()) for k in group])
+        last = np.searchsorted(reached, wanted)
+        if reached[-1] != wanted[-1] or (reached[last] != wanted).any():
+            alone += group
+            continue
+        raw, stops = ids.tobytes(), (4 * last + 4).tolist()
+        for k, i, j in zip(group, [0, *stops], stops):
+            out[k] = raw[i:j]
+    for a in range(0, len(alone), TOGETHER):
+        group = alone[a : a + TOGETHER]
+        for k, e in zip(group, encode([pieces[k] for k in group])):
+            out[k] = np.array(e.ids, "<u4").tobytes()
+    return out
 
 
 class PieceEncoder:

@@ -102,6 +102,7 @@ def test_bpe_equals_the_tokenizer_and_decodes_exactly(spark, docs, no_docs, byte
     for size in (3, 1000):
         out = bpe.decode_ids(bpe.encode_texts(corpus, byte_bpe, lexicon_pieces=size), byte_bpe).collect()
         assert len(out) == corpus.count()
+        assert sorted(out, key=str) == sorted(bpe.round_trip(corpus, byte_bpe, lexicon_pieces=size).collect(), key=str)
         for r in out:
             expected = words.load_tokenizer(byte_bpe).encode(r["text"] or "", add_special_tokens=False).ids
             assert np.frombuffer(r["ids"], "<u4").tolist() == expected
