@@ -95,7 +95,7 @@ def evaluate(p: PreparedSplits, factors: mdl.Factors, k: int = 500) -> DataFrame
     return rm.unionByName(mp)
 
 
-def train_evaluate(spark: SparkSession, base_dir: str, modulus: int = 100, k: int = 500) -> DataFrame:
+def train_evaluate(spark: SparkSession, base_dir: str, modulus: int = 1, k: int = 500) -> DataFrame:
     """Fit at rank 50, λ 0.09 on train; rounded RMSE on validation and test; test MAP."""
     p = prepare(spark, base_dir, modulus)
     write_parquet(describe_splits(p.rows), f"{p.path}/profile")
@@ -144,7 +144,7 @@ def _grid(
 def tune_als_grid(
     spark: SparkSession,
     base_dir: str,
-    modulus: int = 100,
+    modulus: int = 1,
     ranks=mdl.MAIN_RANKS,
     reg_params=mdl.MAIN_REG_PARAMS,
     parallelism: int = GRID_PARALLELISM,
@@ -157,7 +157,7 @@ def tune_als_grid(
 def tune_train_evaluate(
     spark: SparkSession,
     base_dir: str,
-    modulus: int = 100,
+    modulus: int = 1,
     ranks=mdl.MAIN_RANKS,
     reg_params=mdl.MAIN_REG_PARAMS,
     parallelism: int = GRID_PARALLELISM,

@@ -1,12 +1,13 @@
 """Default settings on data that is awkward for them."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from shelfrec.operators.model import block_count
 from shelfrec.operators.recommend import top_k_by_dot
 from shelfrec.operators.retrieval import retrieval_recall
-from shelfrec.plans import modeling, preparation
+from shelfrec.plans import cold_start, modeling, preparation
 from shelfrec.plans.retrieval_jobs import approx_top_k
 from shelfrec.sources.tables import INTERACTIONS_SCHEMA
 
@@ -40,3 +41,21 @@ def test_next_books_are_not_on_the_shelf_yet(spark, small_dir):
 def test_model_blocks_follow_from_the_data_alone(spark):
     rows = spark.range(100_000)
     assert block_count(rows) == block_count(rows.repartition(17)) >= 1
+
+
+def test_evaluation_covers_all_users(spark, small_dir):
+    scored = {(r["split"], r["metric"]): r["n_scored"] for r in modeling.train_evaluate(spark, small_dir, k=10).collect()}
+    tested = preparation.prepare(spark, small_dir, modulus=1).frame("test").select("user_id").distinct().count()
+    assert scored["test", "map"] > 0.9 * tested
+    assert scored["validation", "rmse_rounded"] > 0 and scored["test", "rmse_rounded"] > 0
+
+
+@pytest.mark.parametrize("search", [modeling.tune_als_grid, cold_start.cold_start_grid])
+def test_grids_score_held_out_rows(spark, small_dir, search):
+    rows = search(spark, small_dir, ranks=(5,), reg_params=(0.1,)).collect()
+    assert all(r["val_rmse"] > 0 and r["test_rmse"] > 0 for r in rows)
+
+
+def test_tuning_reports_errors_of_the_chosen_model(spark, small_dir):
+    got = {r["metric"]: r["value"] for r in modeling.tune_train_evaluate(spark, small_dir, ranks=(5,), reg_params=(0.1,)).collect()}
+    assert got["val_rmse_rounded"] > 0 and got["test_rmse_rounded"] > 0
