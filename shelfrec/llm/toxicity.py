@@ -2,8 +2,9 @@
 
 Each word stem gets its log-odds between toxic and clean labelled documents,
 with the whole corpus's stem counts as Dirichlet prior, so rare stems stay
-near zero. Within a document only the first of equal words counts, so junk
-that repeats itself proves nothing. A linear scan then finds all maximal-scoring runs of words.
+near zero. Each repeat of a word within a passage adds half as much as the one
+before, so a repeated insult weighs more than a single one, but junk that
+repeats itself proves little. A linear scan then finds all maximal-scoring runs of words.
 Karlin and Altschul's extreme-value law says how often a clean text of the
 same length would hold so strong a run by chance; that turns the runs of a
 document into its probability of being toxic.
@@ -37,6 +38,8 @@ SIGNIFICANT_Z = 3.0
 LEAST_SCORE = 1.0
 #: What every word costs a passage, so that long neutral stretches end it.
 WORD_COST = 0.02
+#: After so many words without a score, words that were seen before count in full again.
+FORGET_WORDS = 200
 PASSAGE = "struct<start: int, end: int, score: double, expected: double>"
 
 
@@ -55,15 +58,21 @@ class ToxicityModel:
         """
         if self.scores.keys().isdisjoint(STEMS.findall(text.lower())):
             return []
-        total, seen = 0.0, set()
+        total, seen, last = 0.0, Counter(), 0
         runs: list[tuple[float, float, int, int]] = []  # total before the run and at its end, first character, end
-        for word in WORDS.finditer(text):
+        for number, word in enumerate(WORDS.finditer(text)):
             before = total
             total -= WORD_COST
             score = self.scores.get(word[0][:STEM_LETTERS].lower())
-            if score is None or (lower := word[0].lower()) in seen:
+            if score is None:
+                continue
+            if number - last > FORGET_WORDS:
+                seen.clear()
+            last, lower = number, word[0].lower()
+            score *= 0.5 ** seen[lower]
+            seen[lower] += 1
+            if score <= WORD_COST:
                 continue
-            seen.add(lower)
             total += score
             run = (before, total, *word.span())
             while runs:

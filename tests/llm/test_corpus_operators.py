@@ -215,6 +215,17 @@ def test_toxic_passages_are_learned_and_found(spark, no_docs):
     assert toxicity.score_toxicity(corpus, nothing).where("toxicity.score >= 0.5").count() == 0
 
 
+def test_repeated_insults_count_and_later_passages_are_found():
+    # The insults and scores are stand-ins made up for this test.
+    model = toxicity.ToxicityModel({"grumb": 6.0, "snarv": 6.0, "shrub": 1.0}, 1.0, 0.1)
+    calm = prose(1, 160)
+    assert model.judge(calm + " grumbolt")["score"] < 0.5 <= model.judge(calm + " grumbolt" * 10)["score"]
+    assert model.judge(calm + " shrubby" * 100)["score"] < 0.5
+    passage = " grumbolt snarvick "
+    text = passage + prose(2, 1000) + passage + prose(3, 1000) + passage
+    assert [text[p["start"] : p["end"]] for p in model.judge(text)["passages"]] == [passage.strip()] * 3
+
+
 def test_personal_data_is_found_and_redacted(spark, docs, no_docs):
     made_up = "Write to ann.b@mail.example.com, call +1 (555) 010-0199 from 10.0.0.7 or pay with 4111 1111 1111 1111."
     not_data = "Version 1.2.3.999, room 12345678901234, a@b, +12 34."
