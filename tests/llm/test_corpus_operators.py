@@ -180,6 +180,15 @@ def test_shards_are_even_and_keep_copies_together(spark, no_docs):
     assert sharding.balanced_shards(no_docs.select("doc_id", F.col("text").alias("hub"))).count() == 0
 
 
+def test_small_groups_stay_whole_beside_one_larger_than_a_shard(spark):
+    hub = F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 3 == 1, F.concat(F.lit("g"), (F.col("id") / 12).cast("int")))
+    documents = spark.range(24_000).select(F.col("id").alias("doc_id"), hub.alias("hub"))
+    placed = sharding.balanced_shards(documents).where("hub IS NOT NULL").groupBy("hub").agg(F.count_distinct("shard").alias("n"))
+    spread = {r["hub"]: r["n"] for r in placed.collect()}
+    assert spread.pop("hot") >= 3
+    assert len(spread) == 2000 and set(spread.values()) == {1}
+
+
 def test_near_duplicate_groups_equal_brute_force(spark, docs, no_docs):
     near = [(200 + k, prose(20, 400) + " " + WORDS[k]) for k in range(15)]
     corpus = docs.select("doc_id", "text", "ids").union(spark.createDataFrame([(*r, "x") for r in near], "a long, b string, c string"))
