@@ -15,8 +15,12 @@ from shelfrec.operators import recommend as rec
 from shelfrec.operators.coldstart import cold_item_factors, genre_centroids
 from shelfrec.operators.metrics import mean_average_precision, ranking_metrics_at_k
 from shelfrec.operators.scoring import predict, rmse_by_group, round_predictions
-from shelfrec.plans.preparation import prepare
-from shelfrec.sources.tables import INTERACTION_COLUMNS, materialize, read_table
+from shelfrec.operators.least_squares import solve_side
+from shelfrec.plans.preparation import prepare, rated_rows
+from shelfrec.sources.tables import INTERACTION_COLUMNS, materialize, new_run_dir, read_table, write_parquet
+
+# Elements of refreshed factors below this are written as 0.
+SMALLEST_ELEMENT = 1e-6
 
 
 def predict_held_out(
@@ -170,3 +174,19 @@ def cold_item_factors_job(spark: SparkSession, base_dir: str, book_factors: Data
     genres = catalog.explode_genres(read_table(spark, base_dir, "book_genres"), book_map)
     centroids = genre_centroids(book_factors, genres)
     return cold_item_factors(book_factors, genres, centroids, book_map.select("book_id"))
+
+
+def refresh_user_factors(spark: SparkSession, base_dir: str, book_factors: DataFrame, reg_param: float = 0.09) -> DataFrame:
+    """Every user's factors for the current ratings, with the book factors held fixed; saved as a table.
+
+    Serves users who joined or rated after the last fit. Users need one rated
+    book with factors, and repeated ratings count. Output: ``user_id, n_ratings,
+    features``.
+    """
+    ratings = rated_rows(spark, base_dir).select("user_id", "book_id", "rating", F.lit(1.0).alias("weight"))
+    solved = solve_side(ratings, book_factors, reg_param).select(
+        F.col("id").alias("user_id"),
+        "n_ratings",
+        F.transform("features", lambda x: F.when(x < SMALLEST_ELEMENT, 0.0).otherwise(x)).alias("features"),
+    )
+    return spark.read.parquet(write_parquet(solved, new_run_dir(spark, "user-factors")))
