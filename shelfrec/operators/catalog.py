@@ -165,3 +165,35 @@ def ratings_from_reviews(
         unrated.join(reviewed, on=["user_id", "book_id"], how="inner")
         .join(exclude_pairs.select("user_id", "book_id").distinct(), on=["user_id", "book_id"], how="left_anti")
     )
+
+
+EARLIEST_YEAR, LATEST_YEAR, MOST_PAGES = 1450, 2018, 10_000
+
+
+def trimmed(c: str) -> F.Column:
+    """Text without Unicode white space around it."""
+    return F.regexp_replace(c, r"(?U)^\s+|\s+\z", "")
+
+
+def clean_catalogue(books: DataFrame) -> DataFrame:
+    """One tidy row per ``book_ref``.
+
+    Of several rows the one with the longest description counts, then the one
+    that sorts first. Titles and language codes lose outer white space, codes are
+    lower-cased and NULL if nothing is left; years outside 1450–2018 and page
+    counts outside 1–10000 become NULL.
+    """
+    others = [c for c in books.columns if c not in ("book_ref", "description")]
+    length = F.length(F.coalesce("description", F.lit("")))
+    first = F.min(F.struct((-length).alias("_length"), *others, "description")).alias("row")
+    chosen = books.groupBy("book_ref").agg(first).select("book_ref", "row.*").select(*books.columns)
+    within = lambda c, low, high: F.when(F.col(c).between(low, high), F.col(c))
+    code = F.lower(trimmed("language_code"))
+    return chosen.withColumns(
+        {
+            "title": trimmed("title"),
+            "language_code": F.when(code != "", code),
+            "publication_year": within("publication_year", EARLIEST_YEAR, LATEST_YEAR),
+            "num_pages": within("num_pages", 1, MOST_PAGES),
+        }
+    )

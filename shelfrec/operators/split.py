@@ -150,9 +150,37 @@ def prepared_split_rows(
     raise ValueError(f"unknown split mode {by!r}")
 
 
-def split_frames(split_rows: DataFrame) -> dict[str, DataFrame]:
-    """``{'train': …, 'validation': …, 'test': …}`` views of a split table."""
-    return {name: split_rows.where(F.col("split") == name).drop("split") for name in SPLIT_NAMES}
+# The split of rows without a shelving day.
+UNDATED = "undated"
+
+
+def with_shelving_day(rows: DataFrame, shelf_dates: DataFrame) -> DataFrame:
+    """Add ``shelved_on``, the first day on which the user shelved the book, or NULL."""
+    first = shelf_dates.groupBy("user_id", "book_id").agg(F.min("shelved_on").alias("shelved_on"))
+    return rows.join(first, ["user_id", "book_id"], "left").select(*rows.columns, "shelved_on")
+
+
+def assign_time_split(dated: DataFrame, weights: Sequence[int] = (3, 1, 1)) -> DataFrame:
+    """Add ``split`` by ``shelved_on``: a day's split depends on the share of rows that are older.
+
+    ``weights`` are whole parts for train, validation and test. Rows without a
+    day are ``undated``. There is one count for each day, so numbering days in
+    one task and sending them to all tasks stays small.
+    """
+    days = dated.where("shelved_on IS NOT NULL").groupBy("shelved_on").agg(F.count(F.lit(1)).alias("_n"))
+    every = Window.orderBy("shelved_on")
+    earlier = F.coalesce(F.sum("_n").over(every.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) * sum(weights)
+    total = F.sum("_n").over(every.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    train, validation, test = SPLIT_NAMES
+    label = (
+        F.when(earlier < total * weights[0], F.lit(train))
+        .when(earlier < total * (weights[0] + weights[1]), F.lit(validation))
+        .otherwise(F.lit(test))
+    )
+    labelled = days.select("shelved_on", label.alias("split"))
+    return dated.join(F.broadcast(labelled), "shelved_on", "left").select(
+        *dated.columns, F.coalesce("split", F.lit(UNDATED)).alias("split")
+    )
 
 
 def holdout_items(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrec.operators import catalog
+from shelfrec.operators import catalog, similar
 from shelfrec.plans.preparation import raw_interactions
 from shelfrec.sources.tables import (
     CORRUPT_COLUMN,
@@ -73,6 +73,23 @@ def review_interaction_signal(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def catalogue_clean(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One tidy catalogue row per book reference, saved as a table."""
+    cleaned = catalog.clean_catalogue(read_table(spark, base_dir, "books"))
+    return spark.read.parquet(write_parquet(cleaned, new_run_dir(spark, "catalogue")))
+
+
+def similar_books(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every book the ten others that most of its readers enjoyed too."""
+    return similar.similar_books(raw_interactions(spark, base_dir))
+
+
+def explained_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten new books for every user, each with the enjoyed book that is the reason."""
+    interactions = raw_interactions(spark, base_dir)
+    return similar.explained_recommendations(interactions, similar.similar_books(interactions))
+
+
 # -- format conversion: raw exports to Parquet ---------------------------
 
 

@@ -20,7 +20,9 @@ from shelfrec.operators.metrics import relevant_items
 from shelfrec.operators.profile import describe_splits, stage_counts
 from shelfrec.sources.tables import (
     INTERACTIONS_SCHEMA,
+    materialize,
     new_run_dir,
+    read_table,
     table_path,
     write_parquet,
 )
@@ -200,6 +202,28 @@ def prepare(
     return PreparedSplits(split_t, counts_df, out)
 
 
+def prepare_by_time(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> PreparedSplits:
+    """Split active users' ratings by shelving day: the first 60% of rows train, 20% validate, 20% test.
+
+    Whole days go to one split, and no held-out row returns to train. Writes
+    ``splits`` (a folder for each split, and one for rows without a day) and
+    ``split_counts``.
+    """
+    out = out_dir or new_run_dir(spark, "splits-by-time")
+    dated = sp.with_shelving_day(active_rows(spark, base_dir), read_table(spark, base_dir, "shelf_dates"))
+    rows = sp.assign_time_split(materialize(dated, "dated"))
+    write_parquet(rows, f"{out}/splits", partition_by=["split"])
+    split_t = spark.read.schema(rows.schema).parquet(f"{out}/splits")
+    write_parquet(split_t.groupBy("split").agg(F.count(F.lit(1)).alias("n_rows")).coalesce(1), f"{out}/split_counts")
+    kept = split_t.where(F.col("split") != sp.UNDATED).select(*INTERACTIONS_SCHEMA.names, "shelved_on", "split")
+    return PreparedSplits(kept, spark.read.parquet(f"{out}/split_counts"), out)
+
+
+def prepare_splits_by_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every dated rating of active users, with its shelving day and split."""
+    return prepare_by_time(spark, base_dir).rows
+
+
 def prepare_splits(spark: SparkSession, base_dir: str, modulus: int = 100) -> DataFrame:
     """Row-based preparation (1% user sample by default) with a split column."""
     return prepare(spark, base_dir, modulus).rows

@@ -221,3 +221,72 @@ SELECT review_id, user_ref, book_ref, rating, review_text, date_added, date_upda
 GENRE_RECORDS_AS_MAP_SQL = """
 SELECT book_ref, map_from_entries(list_transform(genres, lambda g: {'k': g.genre, 'v': g.votes})) AS genres
 FROM book_genres"""
+
+# Dated ratings of active users, split by how many rows are older than their day.
+SPLITS_BY_TIME_SQL = f"""
+WITH d AS (SELECT user_id, book_id, min(shelved_on) AS shelved_on FROM shelf_dates GROUP BY ALL),
+r AS (SELECT a.*, d.shelved_on FROM ({ACTIVE_ROWS_SQL}) a JOIN d USING (user_id, book_id) WHERE d.shelved_on IS NOT NULL),
+e AS (SELECT *, rank() OVER (ORDER BY shelved_on) - 1 AS earlier, count(*) OVER () AS n FROM r)
+SELECT {_COLS}, shelved_on,
+  CASE WHEN 5 * earlier < 3 * n THEN 'train' WHEN 5 * earlier < 4 * n THEN 'validation' ELSE 'test' END AS split
+FROM e"""
+
+_WHITE = r"[\s\x0B\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+
+
+def _trimmed_sql(column: str) -> str:
+    return f"regexp_replace({column}, '^{_WHITE}|{_WHITE}$', '', 'g')"
+
+
+# One tidy catalogue row per book reference.
+CATALOGUE_CLEAN_SQL = f"""
+SELECT book_ref, {_trimmed_sql('title')} AS title, author_id, coauthor_ids,
+  nullif(lower({_trimmed_sql('language_code')}), '') AS language_code,
+  CASE WHEN publication_year BETWEEN 1450 AND 2018 THEN publication_year END AS publication_year,
+  CASE WHEN num_pages BETWEEN 1 AND 10000 THEN num_pages END AS num_pages, publisher, description
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY book_ref ORDER BY length(coalesce(description, '')) DESC, title NULLS FIRST,
+    author_id NULLS FIRST, coauthor_ids NULLS FIRST, language_code NULLS FIRST, publication_year NULLS FIRST,
+    num_pages NULLS FIRST, publisher NULLS FIRST, description NULLS FIRST) AS r FROM books)
+WHERE r = 1"""
+
+# The ten books that share most readers with each book.
+SIMILAR_BOOKS_SQL = """
+WITH e AS (SELECT DISTINCT user_id, book_id FROM interactions
+           WHERE rating IN (4, 5) AND user_id IS NOT NULL AND book_id IS NOT NULL),
+n AS (SELECT book_id, count(*) AS n FROM e GROUP BY 1),
+c AS (SELECT a.book_id, b.book_id AS similar_book_id, count(*) AS n_common
+      FROM e a JOIN e b ON a.user_id = b.user_id AND a.book_id <> b.book_id GROUP BY ALL HAVING count(*) >= 3),
+s AS (SELECT c.*, n_common / (x.n + y.n - n_common) AS similarity
+      FROM c JOIN n x ON x.book_id = c.book_id JOIN n y ON y.book_id = similar_book_id)
+SELECT book_id, r AS rank, similar_book_id, n_common, similarity
+FROM (SELECT *, row_number() OVER (PARTITION BY book_id ORDER BY similarity DESC, similar_book_id) AS r FROM s)
+WHERE r <= 10"""
+
+# Ten new books for every user, each with the enjoyed book that speaks for it most.
+EXPLAINED_RECOMMENDATIONS_SQL = f"""
+WITH s AS ({SIMILAR_BOOKS_SQL}),
+e AS (SELECT DISTINCT user_id, book_id FROM interactions
+      WHERE rating IN (4, 5) AND user_id IS NOT NULL AND book_id IS NOT NULL),
+c AS (SELECT e.user_id, s.similar_book_id AS book_id, round(sum(s.similarity), 9) AS score,
+        first(s.book_id ORDER BY s.similarity DESC, s.book_id) AS because_book_id
+      FROM e JOIN s ON s.book_id = e.book_id GROUP BY ALL)
+SELECT user_id, r AS rank, book_id, because_book_id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, book_id) AS r FROM c
+  WHERE NOT EXISTS (SELECT 1 FROM interactions i WHERE i.user_id = c.user_id AND i.book_id = c.book_id))
+WHERE r <= 10"""
+
+# The 500 books with most users in train, recommended to everyone.
+POPULAR_BOOKS_BASELINE_SQL = f"""
+WITH p AS ({ALL_USER_SPLITS_SQL}),
+l AS (SELECT book_id, row_number() OVER (ORDER BY count(DISTINCT user_id) DESC, book_id) AS rank
+      FROM p WHERE split = 'train' AND book_id IS NOT NULL GROUP BY book_id QUALIFY rank <= 500),
+t AS (SELECT split, user_id, count(DISTINCT book_id) AS t FROM p
+      WHERE split <> 'train' AND user_id IN (SELECT user_id FROM p WHERE split = 'train') GROUP BY ALL),
+h AS (SELECT x.*, row_number() OVER (PARTITION BY split, user_id ORDER BY rank) AS hits
+      FROM (SELECT DISTINCT split, user_id, book_id FROM p WHERE split <> 'train') x JOIN l USING (book_id)),
+u AS (SELECT t.split, t.user_id, t.t, coalesce(sum(h.hits / l.rank), 0) AS s, count(h.book_id) AS found
+      FROM t LEFT JOIN h USING (split, user_id) LEFT JOIN l ON l.book_id = h.book_id GROUP BY ALL)
+SELECT s.split, count(u.user_id) AS n_users, avg(CASE WHEN t > 0 THEN u.s / t ELSE 0 END) AS map,
+  avg(CASE WHEN t > 0 THEN found / t ELSE 0 END) AS recall
+FROM (VALUES ('validation'), ('test')) s(split) LEFT JOIN u ON u.split = s.split GROUP BY s.split"""

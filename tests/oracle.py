@@ -13,7 +13,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("interactions", "user_map", "book_map", "books", "book_genres", "reviews")
+TABLES = ("interactions", "user_map", "book_map", "books", "book_genres", "reviews", "shelf_dates")
 
 
 def normalise(v):

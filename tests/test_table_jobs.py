@@ -3,7 +3,7 @@
 import pytest
 
 from shelfrec.plans import catalog_jobs as cj
-from shelfrec.plans import modeling
+from shelfrec.plans import evaluation, modeling
 from shelfrec.plans import preparation as pr
 from shelfrec.plans import reference_sql as rs
 from tests.oracle import assert_same_rows
@@ -34,6 +34,11 @@ CASES = {
     "genre_join": (cj.genre_join, rs.GENRE_JOIN_SQL),
     "implicit_strength": (cj.implicit_strength, rs.IMPLICIT_STRENGTH_SQL),
     "reviews_latest_version": (cj.reviews_latest_version, rs.REVIEWS_LATEST_SQL),
+    "splits_by_time": (pr.prepare_splits_by_time, rs.SPLITS_BY_TIME_SQL),
+    "catalogue_clean": (cj.catalogue_clean, rs.CATALOGUE_CLEAN_SQL),
+    "similar_books": (cj.similar_books, rs.SIMILAR_BOOKS_SQL),
+    "explained_recommendations": (cj.explained_recommendations, rs.EXPLAINED_RECOMMENDATIONS_SQL),
+    "popular_books_baseline": (evaluation.popular_books_baseline, rs.POPULAR_BOOKS_BASELINE_SQL),
     "review_interaction_signal": (cj.review_interaction_signal, rs.REVIEW_SIGNAL_SQL),
 }
 
