@@ -46,6 +46,10 @@ class Factors:
     items: DataFrame
     model: ALSModel | None = None
 
+    def sides(self) -> tuple[DataFrame, DataFrame]:
+        """User and book factors."""
+        return self.users, self.items
+
     def as_table(self) -> DataFrame:
         """``side, id, features`` with side 'user' or 'book'."""
         return self.users.select(F.lit("user").alias("side"), "id", "features").unionByName(

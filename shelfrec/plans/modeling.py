@@ -296,6 +296,12 @@ def next_books(spark: SparkSession, base_dir: str, k: int = 10, rank: int = 10,
     return top_k_by_dot(factors.users, factors.items, k, exclude=shelved)
 
 
+def review_signal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each user's newest reviews say about a book, under numeric ids."""
+    latest = latest_review_versions(read_table(spark, base_dir, "reviews"))
+    return review_interaction_signal(latest, read_table(spark, base_dir, "user_map"), read_table(spark, base_dir, "book_map"))
+
+
 def review_augmented_als(spark: SparkSession, base_dir: str, modulus: int = 1, k: int = 500) -> DataFrame:
     """Does the review feed improve the explicit model?
 
@@ -306,8 +312,7 @@ def review_augmented_als(spark: SparkSession, base_dir: str, modulus: int = 1, k
     Output rows ``model, metric, value``.
     """
     p = prepare(spark, base_dir, modulus, count_stages=False)
-    latest = latest_review_versions(read_table(spark, base_dir, "reviews"))
-    signal = review_interaction_signal(latest, read_table(spark, base_dir, "user_map"), read_table(spark, base_dir, "book_map"))
+    signal = review_signal(spark, base_dir)
     held_pairs = p.held_out().select("user_id", "book_id")
     extra = ratings_from_reviews(raw_interactions(spark, base_dir), signal, p.frame("train"), held_pairs)
     train = p.frame("train").select("user_id", "book_id", "rating")
