@@ -20,11 +20,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from shelfrec.llm.words import BARE_ALIKE, BARE_PIECES, PieceEncoder, hand_over_fewer_texts, in_blocks, merge_pieces, tokenizer_file
+from shelfrec.llm.word_encoder import WordEncoder
+from shelfrec.llm.words import hand_over_fewer_texts, in_blocks, tokenizer_file
 from shelfrec.sources.tables import new_run_dir, read_table, write_parquet
 
 WORD_BPE = "word_bpe_49k.json"
 END_ID = 2
+#: Documents of a file, about 60 MB of ids, and files that are written at most.
+FILE_DOCUMENTS, MOST_FILES = 20_000, 10_000
 SEGMENT_TOKENS = 1 << 21
 BLOCK_TOKENS = 1 << 19
 LANES, SECTIONS = 512, 4
@@ -146,12 +149,13 @@ def read_segment(row: dict) -> Iterator[bytes]:
 def write_token_files(encoded: DataFrame, path: str) -> str:
     """Write ``doc_id`` and ``ids`` (little-endian unsigned 32-bit) in ascending ``doc_id`` order.
 
-    Parts are ranges of ids that follow each other; a NULL id comes first.
+    Each file holds a range of ids, and the files' names follow the same order; a
+    NULL id comes first. Their number grows with the documents.
     """
-    parts = int(encoded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = min(MOST_FILES, max(int(encoded.sparkSession.conf.get("spark.sql.shuffle.partitions")), encoded.count() // FILE_DOCUMENTS))
     cuts = encoded.agg(F.percentile_approx("doc_id", [k / parts for k in range(1, parts)] or [0.5], 10_000)).first()[0]
     bounds = F.array(*[F.lit(c) for c in sorted(set(cuts or []))]).cast("array<long>")
-    part = F.when(F.col("doc_id").isNull(), -1).otherwise(F.size(F.filter(bounds, lambda c: c < F.col("doc_id"))))
+    part = F.when(F.col("doc_id").isNull(), 0).otherwise(F.size(F.filter(bounds, lambda c: c < F.col("doc_id"))))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         here, number, doc_ids, ids, size = None, 0, [], [], 0
@@ -173,7 +177,7 @@ def write_token_files(encoded: DataFrame, path: str) -> str:
 
     ordered = (
         encoded.select(part.cast("int").alias("part"), "doc_id", "ids")
-        .repartition(parts, "part")
+        .repartitionById(parts, "part")
         .sortWithinPartitions("part", "doc_id", "ids")
     )
     return write_parquet(ordered.mapInArrow(pack, SEGMENT_DDL), path)
@@ -210,9 +214,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return documents.join(starts, ["part", "segment"]).select("doc_id", (F.col("first") + F.col("at")).alias("start"), "ids")
 
 
-@functools.lru_cache(maxsize=1)
-def _encoder(path: str) -> PieceEncoder:
-    return PieceEncoder(path, BARE_PIECES, functools.partial(merge_pieces, path, alike=BARE_ALIKE, between=" "))
+_encoder = functools.lru_cache(maxsize=1)(WordEncoder)
 
 
 def word_ids(documents: DataFrame, tokenizer_path: str, end_id: int | None = END_ID) -> DataFrame:

@@ -23,12 +23,8 @@ _LETTERS = r"[A-Za-z]++(?![^\x00-\x7f])"
 #: Such letters and runs of other characters, each with a space before it if there is one.
 #: White space that remains stays together, except the last character before a run.
 SPACED_PIECES = re.compile(f" ?{_LETTERS}| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
-#: The same without white space, for tokenizers that drop it.
-BARE_PIECES = re.compile(f"{_LETTERS}|[^{SPACE}]+")
-#: Pieces that keep their length and their ids when others stand beside them: after a
-#: space of their own, or, with a space put between them, of visible ASCII characters.
+#: Pieces that keep their length and their ids when others stand beside them.
 SPACED_ALIKE = re.compile(f" [^{SPACE}]+")
-BARE_ALIKE = re.compile("[!-~]+")
 #: Remembered pieces of a worker, about 60 MB; beyond that it starts afresh.
 REMEMBERED = 250_000
 #: Pieces handed to the tokenizer at once.
@@ -61,15 +57,21 @@ def load_tokenizer(path: str) -> Tokenizer:
 
 
 @functools.cache
-def token_bytes(path: str) -> list[bytes]:
-    """The bytes of every token of a byte-level BPE, by id.
+def byte_letters() -> dict[int, str]:
+    """How byte-level vocabularies write each byte.
 
-    Such vocabularies write a byte as the character of that number if it is
-    visible, and as the next free character from 256 on otherwise.
+    A visible byte is the character of that number; the others are the next free
+    characters from 256 on.
     """
     visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
     hidden = [b for b in range(256) if b not in visible]
-    byte_of = {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
+    return {b: chr(b) for b in visible} | {b: chr(256 + k) for k, b in enumerate(hidden)}
+
+
+@functools.cache
+def token_bytes(path: str) -> list[bytes]:
+    """The bytes of every token of a byte-level BPE, by id."""
+    byte_of = {letter: b for b, letter in byte_letters().items()}
     vocabulary = load_tokenizer(path).get_vocab(with_added_tokens=True)
     table = [b""] * (max(vocabulary.values()) + 1)
     for token, i in vocabulary.items():
@@ -79,24 +81,23 @@ def token_bytes(path: str) -> list[bytes]:
 
 @functools.cache
 def token_sizes(path: str) -> np.ndarray:
-    """How many bytes of text every token stands for, by id, without a mark for the end of a word."""
-    mark = (load_tokenizer(path).model.end_of_word_suffix or "").encode()
-    return np.array([len(t.removesuffix(mark)) for t in token_bytes(path)])
+    """How many bytes of text every token stands for, by id."""
+    return np.array(list(map(len, token_bytes(path))))
 
 
-def merge_pieces(path: str, pieces: list[str], alike: re.Pattern = SPACED_ALIKE, between: str = "") -> list[bytes]:
+def merge_pieces(path: str, pieces: list[str]) -> list[bytes]:
     """Each piece's ids as little-endian unsigned 32-bit integers, by the tokenizer's own merges.
 
-    Pieces that match ``alike`` are encoded many at once, as one text with
-    ``between`` between them, and told apart by the lengths of their tokens.
+    Pieces that begin with a space are encoded many at once, as one text, and told
+    apart by the lengths of their tokens.
     """
     encode = functools.partial(load_tokenizer(path).encode_batch_fast, add_special_tokens=False)
     out: list[bytes] = [b""] * len(pieces)
-    joined = [k for k, p in enumerate(pieces) if alike.fullmatch(p)]
+    joined = [k for k, p in enumerate(pieces) if SPACED_ALIKE.fullmatch(p)]
     alone = sorted(set(range(len(pieces))).difference(joined))
     for a in range(0, len(joined), TOGETHER):
         group = joined[a : a + TOGETHER]
-        ids = np.array(encode([between.join(pieces[k] for k in group)])[0].ids, "<u4")
+        ids = np.array(encode(["".join(pieces[k] for k in group)])[0].ids, "<u4")
         reached = np.cumsum(token_sizes(path)[ids])
         wanted = np.cumsum([len(pieces[k].encode()) for k in group])
         last = np.searchsorted(reached, wanted)
