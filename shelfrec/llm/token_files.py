@@ -214,7 +214,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return documents.join(starts, ["part", "segment"]).select("doc_id", (F.col("first") + F.col("at")).alias("start"), "ids")
 
 
-_encoder = functools.lru_cache(maxsize=1)(WordEncoder)
+@functools.lru_cache(maxsize=1)
+def _encoder(path: str) -> WordEncoder:
+    return WordEncoder(path)
 
 
 def word_ids(documents: DataFrame, tokenizer_path: str, end_id: int | None = END_ID) -> DataFrame:
