@@ -4,6 +4,11 @@ This module is shipped to tasks by value (it does not need to be installed
 on executors). ``block_top_k`` consumes one partition of routed rows sorted
 by (block, kind): for each block its users, then pairs to exclude, then item
 batches, and yields ranked rows per user once the block is complete.
+
+Items come with the longest vectors first. A score is at most the product of both
+vectors' lengths, so once that product falls below a user's k-th best score, no
+later item can enter the list and the user is closed. With ``share`` below 1 a
+user is already closed when that share of the list is certain to belong there.
 """
 
 from __future__ import annotations
@@ -19,6 +24,10 @@ KIND_USER, KIND_SEEN, KIND_ITEM = 0, 1, 2
 _LOW32 = np.uint64(0xFFFFFFFF)
 # Item ids are packed into the low 32 bits of a ranking key.
 _MAX_ID = 0xFFFFFFFF
+# Items scored between two looks at who can be closed.
+ITEMS_AT_ONCE = 2_000
+# Relative error allowed for lengths and scores.
+_ROUNDING = 1e-6
 
 
 def _score_keys(scores: np.ndarray, item_ids: np.ndarray) -> np.ndarray:
@@ -39,9 +48,10 @@ def _decode_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 class _BlockTopK:
     """Running top-k of one user block."""
 
-    def __init__(self, k: int, chunk: int):
+    def __init__(self, k: int, chunk: int, share: float = 1.0):
         self.k = k
         self.chunk = chunk
+        self.certain = max(1, int(np.ceil(share * k)))  # entries that must be certain to close a user
         self.user_ids: list[np.ndarray] = []
         self.user_vecs: list[np.ndarray] = []
         self.seen: list[np.ndarray] = []
@@ -58,6 +68,10 @@ class _BlockTopK:
         self.ids = np.concatenate(self.user_ids) if self.user_ids else np.zeros(0, np.int64)
         self.vecs = np.vstack(self.user_vecs) if self.user_vecs else np.zeros((0, 0))
         self.keys = np.zeros((len(self.ids), self.k), dtype=np.uint64)
+        self.lengths = np.sqrt((self.vecs**2).sum(axis=1))
+        self.open = np.ones(len(self.ids), bool)
+        self.scored = np.zeros(len(self.ids), np.int64)
+        self.bounds = np.full(len(self.ids), -np.inf)  # what an item that was not scored has at most
         order = np.argsort(self.ids, kind="stable")
         self.sorted_ids = self.ids[order]
         self.sorted_pos = order
@@ -77,30 +91,44 @@ class _BlockTopK:
             raise ValueError("item ids must lie in 0..4294967295 for top-k ranking")
         if not self.ready:
             self._prepare()
-        n_users = len(self.ids)
-        if n_users == 0 or len(item_ids) == 0:
-            return
-        for start in range(0, n_users, self.chunk):
-            stop = min(start + self.chunk, n_users)
-            scores = self.vecs[start:stop] @ item_vecs.T
-            keys = _score_keys(scores, np.broadcast_to(item_ids, scores.shape))
-            if self.seen_keys is not None and len(self.seen_keys):
-                rows = np.arange(start, stop, dtype=np.uint64)[:, None]
-                pair = (rows << np.uint64(32)) | item_ids.astype(np.uint64)[None, :]
-                idx = np.searchsorted(self.seen_keys, pair)
-                idx[idx >= len(self.seen_keys)] = 0
-                keys[self.seen_keys[idx] == pair] = 0
-            cand = np.concatenate([self.keys[start:stop], keys], axis=1)
-            if cand.shape[1] > self.k:
-                top = np.argpartition(cand, cand.shape[1] - self.k, axis=1)[:, -self.k:]
-                cand = np.take_along_axis(cand, top, axis=1)
-            self.keys[start:stop] = cand
+        for start in range(0, len(item_ids), ITEMS_AT_ONCE):
+            if not self.open.any():
+                return
+            part = slice(start, start + ITEMS_AT_ONCE)
+            self._close(np.sqrt((item_vecs[start:] ** 2).sum(axis=1).max()))
+            users = np.nonzero(self.open)[0]
+            for first in range(0, len(users), self.chunk):
+                self._score(users[first : first + self.chunk], item_ids[part], item_vecs[part])
+
+    def _close(self, longest: float) -> None:
+        """Close users whose list can't change enough any more, given the longest vector still to come."""
+        users = np.nonzero(self.open)[0]
+        bounds = self.lengths[users] * longest * (1 + _ROUNDING) + 1e-30
+        last = np.partition(self.keys[users], self.k - self.certain, axis=1)[:, self.k - self.certain]
+        closed = (last != 0) & (_decode_keys(last)[0] > bounds)
+        self.open[users[closed]] = False
+        self.bounds[users[closed]] = bounds[closed]
+
+    def _score(self, users: np.ndarray, item_ids: np.ndarray, item_vecs: np.ndarray) -> None:
+        scores = self.vecs[users] @ item_vecs.T
+        self.scored[users] += len(item_ids)
+        keys = _score_keys(scores, np.broadcast_to(item_ids, scores.shape))
+        if self.seen_keys is not None and len(self.seen_keys):
+            pair = (users.astype(np.uint64)[:, None] << np.uint64(32)) | item_ids.astype(np.uint64)[None, :]
+            idx = np.searchsorted(self.seen_keys, pair)
+            idx[idx >= len(self.seen_keys)] = 0
+            keys[self.seen_keys[idx] == pair] = 0
+        cand = np.concatenate([self.keys[users], keys], axis=1)
+        if cand.shape[1] > self.k:
+            top = np.argpartition(cand, cand.shape[1] - self.k, axis=1)[:, -self.k :]
+            cand = np.take_along_axis(cand, top, axis=1)
+        self.keys[users] = cand
 
     def emit(self) -> pd.DataFrame:
         if not self.ready:
             self._prepare()
         if len(self.ids) == 0:
-            return pd.DataFrame({c: [] for c in RECS_COLUMNS})
+            return pd.DataFrame({c: [] for c in (*RECS_COLUMNS, "n_scored", "certain")})
         keys = np.sort(self.keys, axis=1)[:, ::-1]
         valid = keys != 0
         scores, items = _decode_keys(keys)
@@ -112,11 +140,15 @@ class _BlockTopK:
                 "rank": ranks[valid].astype(np.int32),
                 "book_id": items[valid],
                 "score": scores[valid].astype(np.float32),
+                "n_scored": np.broadcast_to(self.scored[:, None], keys.shape)[valid],
+                "certain": (scores > self.bounds[:, None])[valid],
             }
         )
 
 
-def block_top_k(k: int, chunk: int):
+def block_top_k(k: int, chunk: int, share: float = 1.0, columns: tuple[str, ...] = RECS_COLUMNS):
+    """Rank each block's items; ``columns`` may add ``n_scored`` and ``certain`` to the ranked rows."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, state = None, None
         for pdf in batches:
@@ -127,8 +159,8 @@ def block_top_k(k: int, chunk: int):
                     if state is not None:
                         out = state.emit()
                         if len(out):
-                            yield out
-                    current, state = block, _BlockTopK(k, chunk)
+                            yield out[list(columns)]
+                    current, state = block, _BlockTopK(k, chunk, share)
                 for kind, rows in part.groupby("_kind", sort=True):
                     if kind == KIND_USER:
                         state.add_users(
@@ -145,6 +177,6 @@ def block_top_k(k: int, chunk: int):
         if state is not None:
             out = state.emit()
             if len(out):
-                yield out
+                yield out[list(columns)]
 
     return run

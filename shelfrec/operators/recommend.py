@@ -6,14 +6,15 @@ Spark job in bounded memory per task:
 1. Users are hashed into blocks of about ``users_per_block``.
 2. Every book row is routed to every user block (an equi-join on the block
    key through ``explode``); books that a user must not see are routed to
-   that user's block too. Rows are range-partitioned by block and sorted so a
-   task sees, per block, its users first, then the excluded pairs, then the
-   books as a stream of Arrow batches.
+   that user's block too. Each block is one partition, sorted so that a task
+   sees its users first, then the excluded pairs, then the books as a stream of
+   Arrow batches, longest vectors first.
 3. A vectorised pandas function scores each incoming batch of books against
    the block's users with one matrix product and folds it into a running
    top-k per user. Scores and ids are packed into one 64-bit key (score
    first, then the smaller id), so ties always go to the smaller book id and
-   the cut at k is exact.
+   the cut at k is exact. Users whose k-th score no remaining book can reach are
+   not scored any further.
 
 A task therefore holds one block's users, their running top-k and one batch
 of books; the book table is streamed, never collected. Shuffle volume is the
@@ -33,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfrec.functions import topk_kernel
+from shelfrec.functions.columns import dot
 from shelfrec.functions.topk_kernel import KIND_ITEM, KIND_SEEN, KIND_USER
 
 FLAT_RECS_SCHEMA = T.StructType(
@@ -44,6 +46,12 @@ FLAT_RECS_SCHEMA = T.StructType(
     ]
 )
 
+# Ranked rows with what the search knows about them: how many books were scored for
+# the user, and whether this one is certain to be among the user's k best.
+SEARCH_SCHEMA = T.StructType(
+    FLAT_RECS_SCHEMA.fields + [T.StructField("n_scored", T.LongType()), T.StructField("certain", T.BooleanType())]
+)
+
 cloudpickle.register_pickle_by_value(topk_kernel)
 
 
@@ -77,6 +85,8 @@ def top_k_by_dot(
     users: DataFrame | None = None,
     users_per_block: int = 4096,
     user_chunk: int = 512,
+    certain_share: float = 1.0,
+    schema: T.StructType = FLAT_RECS_SCHEMA,
 ) -> DataFrame:
     """Exact top-k books per user by dot product, as flat ranked rows.
 
@@ -86,6 +96,10 @@ def top_k_by_dot(
     ``users``: optional ``user_id`` subset; only those users are scored.
     Output: ``user_id, rank, book_id, score`` with ``rank`` 1…min(k, eligible
     books), scores never rising with rank, ties to the smaller ``book_id``.
+
+    With ``certain_share`` below 1 a user's search ends as soon as that share of
+    the list is certain; other entries may be close misses. ``SEARCH_SCHEMA`` adds
+    what was scored and what is certain.
     """
     uf = user_factors.select(F.col("id").cast("bigint").alias("id"), F.col("features"))
     if users is not None:
@@ -93,7 +107,9 @@ def top_k_by_dot(
     n_users, n_items = uf.count(), item_factors.count()
     n_blocks = block_count(n_users, n_items, k, users_per_block, uf.sparkSession.sparkContext.defaultParallelism)
     block_of = F.pmod(F.xxhash64(F.col("_uid")), F.lit(n_blocks)).cast("int")
-    farr = T.ArrayType(T.DoubleType())
+    elements = [df.schema["features"].dataType.elementType for df in (uf, item_factors)]
+    single = all(e == T.FloatType() for e in elements)  # half the shuffle, and nothing is lost
+    farr = T.ArrayType(T.FloatType() if single else T.DoubleType())
 
     user_rows = uf.select(
         F.col("id").alias("_uid"),
@@ -119,25 +135,35 @@ def top_k_by_dot(
             .withColumn("_block", block_of)
             .withColumn("_kind", F.lit(KIND_SEEN))
         )
-    return rank_routed_rows(parts, k, n_blocks, user_chunk)
+    return rank_routed_rows(parts, k, n_blocks, user_chunk, certain_share, schema)
 
 
 ROUTED_COLUMNS = ["_block", "_kind", "_uid", "_iid", "_f"]
 
 
-def rank_routed_rows(parts: list[DataFrame], k: int, n_partitions: int, user_chunk: int = 512) -> DataFrame:
+def rank_routed_rows(
+    parts: list[DataFrame],
+    k: int,
+    n_partitions: int,
+    user_chunk: int = 512,
+    certain_share: float = 1.0,
+    schema: T.StructType = FLAT_RECS_SCHEMA,
+) -> DataFrame:
     """Run the vectorised running top-k over rows already assigned to blocks.
 
     Each part has ``_block, _kind, _uid, _iid, _f``: users (kind 0), excluded
-    pairs (kind 1) and items (kind 2). Rows are range-partitioned by block and
-    sorted so each block arrives as users, exclusions, then an item stream.
-    Output: each user's best ``k`` items of its block, ranked.
+    pairs (kind 1) and items (kind 2). Rows are dealt to partitions by block and
+    sorted so each block arrives as users, exclusions, then items by falling
+    length of their vectors. Output: each user's best ``k`` items of its block.
     """
     routed = parts[0].select(*ROUTED_COLUMNS)
     for p in parts[1:]:
         routed = routed.unionByName(p.select(*ROUTED_COLUMNS))
-    routed = routed.repartitionByRange(max(1, n_partitions), "_block").sortWithinPartitions("_block", "_kind")
-    return routed.mapInPandas(topk_kernel.block_top_k(k, user_chunk), FLAT_RECS_SCHEMA)
+    length = F.when(F.col("_kind") == KIND_ITEM, dot("_f", "_f"))
+    n_partitions = max(1, n_partitions)
+    placed = routed.withColumn("_length", length).repartitionById(n_partitions, F.pmod("_block", F.lit(n_partitions)).cast("int"))
+    ordered = placed.sortWithinPartitions("_block", "_kind", F.desc("_length")).select(*ROUTED_COLUMNS)
+    return ordered.mapInPandas(topk_kernel.block_top_k(k, user_chunk, certain_share, tuple(schema.names)), schema)
 
 
 def recommend_from_model(model, k: int = 500, users: DataFrame | None = None, user: str = "user_id", item: str = "book_id") -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from shelfrec.operators import catalog, similar
 from shelfrec.plans.preparation import raw_interactions
@@ -93,15 +94,25 @@ def explained_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- format conversion: raw exports to Parquet ---------------------------
 
 
+def _written_with_counts(rows: DataFrame, columns: list[str], out_path: str, **counts: Column) -> dict[str, int]:
+    """Write ``columns`` as Parquet and, from the same pass, ``counts`` to a table beside it."""
+    seen = Observation()
+    write_parquet(rows.observe(seen, *[c.alias(name) for name, c in counts.items()]).select(*columns), out_path)
+    found = {name: int(seen.get[name]) for name in counts}
+    table = rows.sparkSession.createDataFrame([tuple(found.values())], ", ".join(f"{name} long" for name in counts))
+    write_parquet(table.coalesce(1), f"{out_path}_counts")
+    return found
+
+
 def convert_interactions_csv(spark: SparkSession, csv_path: str, out_path: str) -> tuple[DataFrame, int]:
     """Read interaction CSV with the declared schema and save it as Parquet.
 
-    Returns the written table and the number of rows read.
+    Returns the written table and the number of rows read, which is also saved as
+    ``<out_path>_counts``.
     """
-    df = read_interactions_csv(spark, csv_path, header=True)
-    write_parquet(df, out_path)
-    written = spark.read.parquet(out_path)
-    return written, written.count()
+    rows = read_interactions_csv(spark, csv_path, header=True)
+    counts = _written_with_counts(rows, rows.columns, out_path, n_rows=F.count(F.lit(1)))
+    return spark.read.parquet(out_path), counts["n_rows"]
 
 
 def convert_genres_json(spark: SparkSession, json_path: str, out_path: str) -> DataFrame:
@@ -114,10 +125,9 @@ def ingest_reviews_json(spark: SparkSession, json_path: str, out_path: str) -> t
     """Read the review feed (JSON lines, declared schema) and save as Parquet.
 
     Returns the written table (twelve columns) and the number of malformed
-    lines, which are kept as rows of NULLs.
+    lines, which are kept as rows of NULLs. ``<out_path>_counts`` has both counts.
     """
-    df = read_reviews_json(spark, json_path).cache()
-    n_bad = df.where(df[CORRUPT_COLUMN].isNotNull()).count()
-    write_parquet(df.select(*REVIEW_COLUMNS), out_path)
-    df.unpersist()
-    return spark.read.parquet(out_path), n_bad
+    rows = read_reviews_json(spark, json_path)
+    malformed = F.count_if(F.col(CORRUPT_COLUMN).isNotNull())
+    counts = _written_with_counts(rows, REVIEW_COLUMNS, out_path, n_rows=F.count(F.lit(1)), n_malformed=malformed)
+    return spark.read.parquet(out_path), counts["n_malformed"]

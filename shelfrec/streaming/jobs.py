@@ -5,14 +5,16 @@ its progress in a checkpoint folder and can be stopped and restarted at any
 time: a restarted query resumes after the last committed batch, so no file
 is read twice or skipped.
 
-Jobs whose result is a keyed table (running counts, latest review versions)
-append each batch's changed keys, tagged with the batch id, to a change log;
-the current table is the latest entry per key. A batch that is replayed
-after a failure appends identical rows, so replays never double count.
+Jobs that keep running counts append each batch's changed keys, tagged with the
+batch id, to a change log; the current table is the latest entry per key. A batch
+that is replayed after a failure appends identical rows, so replays never double
+count. Reviews are merged into buckets of a table that holds each of them once.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -186,6 +188,49 @@ def _review_stream(spark: SparkSession, source_dir: str, max_files_per_trigger:
     return reader.parquet(source_dir)
 
 
+# Buckets that a review table is dealt into; a batch rewrites the buckets it touches.
+REVIEW_BUCKETS = 64
+BUCKET_LOG = "batch_id long, buckets int, bucket int, folder string"
+
+
+def _bucket_folders(spark: SparkSession, table_dir: str) -> tuple[int | None, dict[int, str]]:
+    """The table's number of buckets and each bucket's current folder: one row for each bucket at most."""
+    if not _table_exists(spark, f"{table_dir}/log"):
+        return None, {}
+    log = spark.read.schema(BUCKET_LOG).parquet(f"{table_dir}/log")
+    latest = log.groupBy("buckets", "bucket").agg(F.max(F.struct("batch_id", "folder")).alias("l")).collect()
+    return latest[0]["buckets"], {r["bucket"]: r["l"]["folder"] for r in latest}
+
+
+def merge_reviews(batch: DataFrame, batch_id: int, table_dir: str, buckets: int = REVIEW_BUCKETS) -> None:
+    """Merge review versions into the table by ``review_id``; an older version never replaces a newer one.
+
+    The buckets that the batch touches are read, merged and written to new
+    folders. One small file then adds these folders to the table's log, which
+    switches readers over at once. A batch that is repeated after a failure
+    merges into its own result and changes nothing. Folders that are no longer in
+    use stay, since a reader may still be in them.
+    """
+    spark = batch.sparkSession
+    known, folders = _bucket_folders(spark, table_dir)
+    buckets = known or buckets
+    bucket = F.pmod(F.xxhash64("review_id"), F.lit(buckets)).cast("int")
+    arrived = batch.select(*REVIEW_COLUMNS).persist()
+    try:
+        touched = sorted(r[0] for r in arrived.select(bucket).distinct().collect())
+        if not touched:
+            return
+        stored = [folders[b] for b in touched if b in folders]
+        rows = arrived.unionByName(spark.read.schema(REVIEWS_SCHEMA).parquet(*stored)) if stored else arrived
+        merged = latest_review_versions(rows).withColumn("bucket", bucket).repartition("bucket")
+        data = f"{table_dir}/data/{batch_id}-{uuid.uuid4().hex[:12]}"
+        merged.write.partitionBy("bucket").parquet(data)
+    finally:
+        arrived.unpersist()
+    switched = [(batch_id, buckets, b, f"{data}/bucket={b}") for b in touched]
+    spark.createDataFrame(switched, BUCKET_LOG).coalesce(1).write.mode("append").parquet(f"{table_dir}/log")
+
+
 def reviews_latest_stream(
     spark: SparkSession,
     source_dir: str,
@@ -194,35 +239,25 @@ def reviews_latest_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Upsert arriving review versions by review_id; older versions never win.
+    """Merge arriving review versions into a table that holds each review once.
 
-    The newest version per review_id, by (date_updated, ingested_at), is kept
-    in Spark's checkpointed streaming state (a keyed ``max`` aggregation), so
-    a micro-batch costs its own rows plus state lookups, never a scan of the
-    table. Each batch appends the current newest version of every review it
-    touched to the table; ``current_reviews`` reads the newest per id.
+    The newest version by (date_updated, ingested_at) stays, however late others
+    come. No streaming state is kept: what is known about a review is its row.
     """
-    others = [c for c in REVIEW_COLUMNS if c not in ("review_id", "date_updated", "ingested_at")]
-    newest = (
+    writer = (
         _review_stream(spark, source_dir, max_files_per_trigger)
-        .groupBy("review_id")
-        .agg(F.max(F.struct("date_updated", "ingested_at", *others)).alias("_v"))
-        .select("review_id", *[F.col(f"_v.{c}").alias(c) for c in REVIEW_COLUMNS if c != "review_id"])
-        .select(*REVIEW_COLUMNS)
-    )
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(table_dir)
-
-    writer = newest.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(
-        write_batch
+        .writeStream.option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(lambda batch, batch_id: merge_reviews(batch, batch_id, table_dir))
     )
     return _run(writer, available_now)
 
 
 def current_reviews(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The upserted review table: the newest stored version of each review."""
-    return latest_review_versions(spark.read.parquet(table_dir).select(*REVIEW_COLUMNS))
+    """The merged review table, one row for each review."""
+    _, folders = _bucket_folders(spark, table_dir)
+    if not folders:
+        return spark.createDataFrame([], REVIEWS_SCHEMA)
+    return spark.read.schema(REVIEWS_SCHEMA).parquet(*folders.values())
 
 
 def review_counts_daily_stream(

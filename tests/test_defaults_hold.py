@@ -27,7 +27,7 @@ def test_default_probing_reaches_its_recall_without_clusters_in_the_data(spark):
 def test_no_user_keeps_a_list_of_low_recall(spark):
     rng = np.random.default_rng(5)
     users, books = _factors(spark, rng, 60), _factors(spark, rng, 4000)
-    found = approx_top_k(spark, users, books, k=50, candidates=50)
+    found = approx_top_k(spark, users, books, k=50, certain_share=0.5)
     recall = retrieval_recall(found, top_k_by_dot(users, books, 50), 50)
     assert recall.count() == 60 and recall.where("recall < 0.5").count() == 0
     assert found.groupBy("user_id").count().where("count <> 50").count() == 0

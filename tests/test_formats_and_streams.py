@@ -157,3 +157,29 @@ def test_conversion_never_replaces_an_existing_table(spark):
     with pytest.raises(AnalysisException):
         cj.convert_genres_json(spark, src, out)
     assert spark.read.parquet(out).count() == 1
+
+
+def test_review_table_holds_each_review_once_after_every_batch(spark, odd_dir):
+    table = os.path.join(_tmp(), "t")
+    reviews = read_table(spark, odd_dir, "reviews").withColumn("_c", F.pmod(F.xxhash64("review_id", "ingested_at"), F.lit(4)))
+    batches = [reviews.where(F.col("_c") == part).drop("_c") for part in range(4)]
+    assert jobs.current_reviews(spark, table).count() == 0
+    for number, batch in enumerate([*batches, batches[3], batches[0].limit(0)]):
+        # The fifth batch repeats the number and the rows of the fourth, as after a failure.
+        jobs.merge_reviews(batch, min(number, 3), table, buckets=7)
+        stored = jobs.current_reviews(spark, table)
+        assert stored.count() == stored.select("review_id").distinct().count()
+    assert_same_rows(jobs.current_reviews(spark, table), odd_dir, rs.REVIEWS_LATEST_SQL)
+
+
+def test_conversions_save_their_counts(spark):
+    d = _tmp()
+    with open(os.path.join(d, "a.json"), "w") as out:
+        out.write('{"review_id": "r1", "rating": 4}\n{"review_id": "r2"\n')  # the second line is deliberately cut off
+    with open(os.path.join(d, "a.csv"), "w") as out:
+        out.write("user_id,book_id,is_read,rating,is_reviewed\n1,2,1,5,0\nx,2,1,5,0\n")
+    table, malformed = cj.ingest_reviews_json(spark, os.path.join(d, "a.json"), os.path.join(d, "reviews"))
+    assert (table.count(), malformed) == (2, 1)
+    assert spark.read.parquet(os.path.join(d, "reviews_counts")).first().asDict() == {"n_rows": 2, "n_malformed": 1}
+    table, n = cj.convert_interactions_csv(spark, os.path.join(d, "a.csv"), os.path.join(d, "interactions"))
+    assert table.count() == n == spark.read.parquet(os.path.join(d, "interactions_counts")).first()[0] == 2

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from shelfrec.functions import topk_kernel
 from shelfrec.operators import recommend as rec
 
 FACTORS = "id bigint, features array<float>"
@@ -41,6 +42,23 @@ def test_top_k_matches_brute_force(factors, users_per_block):
     assert got == _brute(users, items, 20)
 
 
+@pytest.mark.parametrize("share", [1.0, 0.7])
+def test_users_are_closed_when_no_book_can_enter_their_list(spark, monkeypatch, share):
+    monkeypatch.setattr(topk_kernel, "ITEMS_AT_ONCE", 50)
+    rng = np.random.default_rng(3)
+    users = [(u, rng.random(6).tolist()) for u in range(40)] + [(40, [0.0] * 6)]
+    items = [(b, (rng.random(6) * rng.pareto(2.0)).tolist()) for b in range(3000)]
+    frames = [spark.createDataFrame(rows, "id long, features array<double>") for rows in (users, items)]
+    rows = rec.top_k_by_dot(*frames, 20, certain_share=share, schema=rec.SEARCH_SCHEMA).collect()
+    best = _brute(users, items, 20)
+    for user, wanted in best.items():
+        mine = [r for r in rows if r["user_id"] == user]
+        certain = [r["book_id"] for r in mine if r["certain"]]
+        assert len(mine) == 20 and len(certain) >= 20 * share and set(certain) <= set(wanted)
+        assert share < 1 or sorted(certain) == sorted(wanted)
+        assert mine[0]["n_scored"] < 1000 or user == 40
+
+
 def test_top_k_excludes_seen_before_the_cut(spark, factors):
     users, items, uf, bf = factors
     seen = {(0, 2), (0, 7), (3, 12), (3, 12), (59, 747)}
