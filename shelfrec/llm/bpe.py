@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
 from shelfrec.llm.words import SPACED_PIECES, PieceEncoder, hand_over_fewer_texts, in_blocks, merge_pieces, token_bytes, tokenizer_file
-from shelfrec.sources.tables import read_table
+from shelfrec.sources.tables import materialize, read_table
 
 BYTE_BPE = "byte_bpe_50k.json"
 #: Frequent pieces compiled into the lexicon, about 4 MB; the rest are merged when met.
@@ -35,7 +35,10 @@ LONGEST_PIECE = 64
 
 
 def frequent_pieces(documents: DataFrame, tokenizer_path: str, limit: int = LEXICON_PIECES) -> list[str]:
-    """The pieces that occur most often in all texts, at most ``limit``."""
+    """The pieces that occur most often in all texts, about ``limit`` at most.
+
+    Of those near the least count a share is drawn by hash.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         split = PieceEncoder(tokenizer_path, SPACED_PIECES, None).split
@@ -50,8 +53,17 @@ def frequent_pieces(documents: DataFrame, tokenizer_path: str, limit: int = LEXI
         yield pd.DataFrame(counts.items(), columns=["piece", "n"])
 
     counted = documents.select("text").mapInPandas(count, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
-    short = counted.where((F.col("n") > 1) & (F.length("piece") <= LONGEST_PIECE))
-    return [r["piece"] for r in short.orderBy(F.desc("n"), "piece").limit(limit).collect()]
+    short = materialize(counted.where((F.col("n") > 1) & (F.length("piece") <= LONGEST_PIECE)), "pieces")
+    # Steps of a twelfth in the count, so that the driver learns the least count from few rows.
+    step = F.floor(F.log2("n") * 8)
+    left, least, share = limit, 0, 1.0
+    for r in short.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        if r["count"] >= left:
+            least, share = r["step"], left / r["count"]
+            break
+        left -= r["count"]
+    drawn = F.pmod(F.xxhash64("piece"), F.lit(1 << 20)) < int(share * (1 << 20))
+    return sorted(r["piece"] for r in short.where((step > least) | ((step == least) & drawn)).select("piece").collect())
 
 
 def compile_lexicon(outputs: dict[bytes, bytes]) -> np.ndarray:

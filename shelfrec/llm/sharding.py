@@ -153,19 +153,24 @@ def balanced_shards(documents: DataFrame, shards: int = 8, rounds: int = 3, slac
     ``documents`` has ``doc_id`` and ``hub``: documents with the same hub are
     linked, NULL means no link. ``slack`` is how far small hubs may overfill a
     shard's room while they move. Adds ``shard`` (0 to ``shards - 1``) and ``slot``
-    (0, 1, ... within the shard) and keeps all other columns.
+    (0, 1, ... within the shard), which replace columns of these names, and keeps
+    all other columns.
 
     A NULL ``doc_id`` is placed like any other row, repeated rows are placed
     separately, and a hub larger than a shard is spread over several. An
     empty table gives an empty result.
     """
     spread = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")
-    placed = materialize(documents.withColumn("shard", spread), "shards")
+    others = [c for c in documents.columns if c.lower() not in ("doc_id", "hub", "shard", "slot")]
+    # Other columns travel together, so that their names can't clash with those used on the way.
+    packed = documents.select("doc_id", "hub", F.struct(F.lit(0).alias("_"), *others).alias("others"))
+    placed = materialize(packed.withColumn("shard", spread), "shards")
     placed, room = _settle_large(placed, shards, placed.count() / shards)
     capacity = [r * (1 + slack) for r in room]
     for k in range(rounds):
         placed = materialize(_propagate(placed, shards, capacity, k, k == rounds - 1), "shards")
-    return _level(placed, shards)
+    kept = [F.col(f"others.`{c}`") if c in others else F.col(c) for c in documents.columns if c.lower() not in ("shard", "slot")]
+    return _level(placed, shards).select(*kept, "shard", "slot")
 
 
 def shard_documents_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -59,7 +59,8 @@ class ToxicityModel:
         if self.scores.keys().isdisjoint(STEMS.findall(text.lower())):
             return []
         total, seen, last = 0.0, Counter(), 0
-        runs: list[tuple[float, float, int, int]] = []  # total before the run and at its end, first character, end
+        # Total before the run and at its end, first character, end, and the last run before it that starts lower.
+        runs: list[tuple[float, float, int, int, int]] = []
         for number, word in enumerate(WORDS.finditer(text)):
             before = total
             total -= WORD_COST
@@ -74,18 +75,19 @@ class ToxicityModel:
             if score <= WORD_COST:
                 continue
             total += score
-            run = (before, total, *word.span())
+            low, (start, end), lower = before, word.span(), -1
             while runs:
                 # Runs that start higher can't be extended to this one; a lower start that ends lower can.
-                k = len(runs) - 1
-                while k >= 0 and runs[k][0] >= run[0]:
-                    k -= 1
-                if k < 0 or runs[k][1] >= run[1]:
+                lower = len(runs) - 1
+                while lower >= 0 and runs[lower][0] >= low:
+                    lower = runs[lower][4]
+                if lower < 0 or runs[lower][1] >= total:
                     break
-                run = (runs[k][0], run[1], runs[k][2], run[3])
-                del runs[k:]
-            runs.append(run)
-        return [(start, end, high - low) for low, high, start, end in runs]
+                low, _, start, _, _ = runs[lower]
+                del runs[lower:]
+                lower = -1
+            runs.append((low, total, start, end, lower))
+        return [(start, end, high - low) for low, high, start, end, _ in runs]
 
     def judge(self, text: str | None) -> dict:
         """Probability of being toxic, and the passages that chance would give less than once."""
@@ -216,9 +218,14 @@ def is_held_out(doc_id: str) -> Column:
 
 
 def drop_toxic(documents: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The documents that score below ``threshold``, with all their columns."""
+    """The documents that score below ``threshold``, with all their columns, whatever their names.
+
+    Repeated rows are judged alike, NULL and empty texts stay, and so does
+    everything if the labels teach nothing.
+    """
     model = fit_toxicity(documents, labels)
-    return score_toxicity(documents, model).where(F.col("toxicity.score") < threshold).select(*documents.columns)
+    rows = documents.select(F.struct("*").alias("row"), "text")
+    return score_toxicity(rows, model).where(F.col("toxicity.score") < threshold).select("row.*")
 
 
 def toxicity_job(spark: SparkSession, base_dir: str) -> DataFrame:
