@@ -3,6 +3,10 @@
 Toxic documents go, one document of each near-duplicate group stays, documents
 that hold a benchmark item go, personal data is redacted, and the rest is
 encoded. Every stage reads what the one before it wrote.
+
+Stages keep repeated rows unless they remove them as duplicates, treat a NULL text
+as an empty one, keep columns of any name, and turn an empty table into an empty
+one.
 """
 
 from __future__ import annotations
@@ -30,18 +34,27 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data in the texts by its kind."""
+    """Replace personal data in the texts by its kind; ``n_chars``, if there, follows the new text."""
     redacted = personal_data.redact_personal_data(docs)
+    if "n_chars" not in docs.columns:
+        return redacted
     return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each text's token ids and check that they decode to the text."""
-    decoded = bpe.round_trip(docs, words.tokenizer_file(bpe.BYTE_BPE))
-    intact = F.coalesce("text", F.lit("")) == F.col("decoded")
-    return decoded.select(
-        *docs.columns, "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), intact.alias("round_trip")
-    )
+    """Add each text's token ids, their number and whether they decode to the text.
+
+    The new columns replace those of the same names.
+    """
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    decoded = bpe.round_trip(rows, words.tokenizer_file(bpe.BYTE_BPE))
+    added = {
+        "ids": F.col("ids"),
+        "n_tokens": (F.octet_length("ids") / 4).cast("long"),
+        "round_trip": F.coalesce("text", F.lit("")) == F.col("decoded"),
+    }
+    kept = [F.col(f"row.`{c}`") for c in docs.columns if c.lower() not in added]
+    return decoded.select(*kept, *[column.alias(name) for name, column in added.items()])
 
 
 STAGES = [
