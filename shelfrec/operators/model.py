@@ -102,6 +102,24 @@ def factors_of(model: ALSModel) -> Factors:
     return Factors(users, items, model)
 
 
+def release(factors: Factors) -> None:
+    """Free what a fitted model keeps in the executors' storage.
+
+    MLlib persists the rows behind a model's factor tables, not the tables, so
+    ``unpersist`` on those has no effect. The factors can't be read afterwards
+    without fitting again.
+    """
+    for table in (factors.model.userFactors, factors.model.itemFactors):
+        waiting = [table._jdf.queryExecution().toRdd()]
+        while waiting:
+            rows = waiting.pop()
+            if rows.getStorageLevel().isValid():
+                rows.unpersist(False)
+                continue
+            parents = rows.dependencies()
+            waiting += [parents.apply(i).rdd() for i in range(parents.size())]
+
+
 def block_count(train: DataFrame) -> int:
     """ALS blocks for a training set.
 
@@ -160,8 +178,7 @@ def _grid_row(
     f = als_fit(train, rank=rank, reg_param=reg, max_iter=max_iter, seed=seed, blocks=blocks)
     scored = predict(held_out, f.users, f.items)
     stats = {r["split"]: r["rmse"] for r in rmse_by_group(scored, "split").collect()}
-    f.model.userFactors.unpersist()
-    f.model.itemFactors.unpersist()
+    release(f)
     return {"rank": rank, "reg_param": reg, "val_rmse": stats.get("validation"), "test_rmse": stats.get("test")}
 
 

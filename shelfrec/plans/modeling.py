@@ -196,6 +196,7 @@ def tune_als_grid_map(
             rank, reg = point
             f = mdl.als_fit(train, rank=rank, reg_param=reg, blocks=blocks)
             m = mean_average_precision(top_k_by_dot(f.users, f.items, k), val).first()
+            mdl.release(f)
             return (rank, float(reg), m["map"])
 
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
