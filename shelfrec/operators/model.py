@@ -105,19 +105,24 @@ def factors_of(model: ALSModel) -> Factors:
 def release(factors: Factors) -> None:
     """Free what a fitted model keeps in the executors' storage.
 
-    MLlib persists the rows behind a model's factor tables, not the tables, so
-    ``unpersist`` on those has no effect. The factors can't be read afterwards
-    without fitting again.
+    MLlib persists the rows behind a model's factor tables and of some steps on
+    the way, not the tables, so ``unpersist`` on those has no effect. The factors
+    can't be read afterwards without fitting again.
     """
-    for table in (factors.model.userFactors, factors.model.itemFactors):
-        waiting = [table._jdf.queryExecution().toRdd()]
-        while waiting:
-            rows = waiting.pop()
-            if rows.getStorageLevel().isValid():
-                rows.unpersist(False)
-                continue
-            parents = rows.dependencies()
-            waiting += [parents.apply(i).rdd() for i in range(parents.size())]
+    waiting = [t._jdf.queryExecution().toRdd() for t in (factors.model.userFactors, factors.model.itemFactors)]
+    seen = set()
+    while waiting:
+        rows = waiting.pop()
+        if rows.id() in seen:
+            continue
+        seen.add(rows.id())
+        name = rows.name() or ""
+        if name == "ratingBlocks":  # the training rows lie behind these
+            continue
+        if name.startswith(("userFactors", "itemFactors")) and rows.getStorageLevel().isValid():
+            rows.unpersist(False)
+        parents = rows.dependencies()
+        waiting += [parents.apply(i).rdd() for i in range(parents.size())]
 
 
 def block_count(train: DataFrame) -> int:
