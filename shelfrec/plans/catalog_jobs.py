@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrec.operators import catalog, similar
-from shelfrec.plans.preparation import raw_interactions
+from shelfrec.operators.fair_ratings import adjusted_ratings
+from shelfrec.plans.preparation import rated_rows, raw_interactions
 from shelfrec.sources.tables import (
     CORRUPT_COLUMN,
     REVIEW_COLUMNS,
@@ -91,6 +92,12 @@ def explained_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     return similar.explained_recommendations(interactions, similar.similar_books(interactions))
 
 
+def adjusted_book_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every book's mean stars, and what they would be with average readers and enough of them."""
+    rated = rated_rows(spark, base_dir).select("user_id", "book_id", "rating").dropna()
+    return adjusted_ratings(rated)
+
+
 # -- format conversion: raw exports to Parquet ---------------------------
 
 
