@@ -99,10 +99,5 @@ def in_model_range(c: str | Column) -> Column:
     return (x >= 0) & (x <= MAX_MODEL_ID)
 
 
-def flag_is_one(c: str | Column) -> Column:
-    """1 when the flag equals 1, else 0 (NULL and other values count 0)."""
-    return F.when(col_of(c) == 1, 1).otherwise(0)
-
-
 def squared_error(prediction: str | Column, rating: str | Column) -> Column:
     return F.pow(col_of(prediction).cast("double") - col_of(rating).cast("double"), 2)

@@ -63,8 +63,3 @@ def stage_counts(stages: dict[str, DataFrame], spark: SparkSession) -> DataFrame
     """``stage, n_rows`` for named tables, one counting job per table."""
     schema = T.StructType([T.StructField("stage", T.StringType()), T.StructField("n_rows", T.LongType())])
     return spark.createDataFrame([(name, df.count()) for name, df in stages.items()], schema)
-
-
-def split_counts(split_rows: DataFrame, splits: Sequence[str] = SPLIT_NAMES) -> dict[str, int]:
-    got = {r["split"]: r["n"] for r in split_rows.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return {s: int(got.get(s, 0)) for s in splits}

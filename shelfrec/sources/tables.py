@@ -67,10 +67,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def read_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "interactions").select(*INTERACTION_COLUMNS)
-
-
 def read_interactions_csv(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
     """Read raw interaction CSV with the declared five-column integer schema.
 
