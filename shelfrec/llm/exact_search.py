@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from shelfrec.sources.tables import materialize, read_table
 
-#: Expected rows of a shard and queries of a block; a task holds one of each.
-SHARD_ROWS, BLOCK_QUERIES = 16_384, 1_024
+#: Expected queries of a block and rows of a shard; a task holds one of each. Shards grow
+#: from the smaller to the larger size once there are ``USUAL_SHARDS``, as every query visits each.
+BLOCK_QUERIES, SHARD_ROWS, MOST_SHARD_ROWS, USUAL_SHARDS = 4_096, 16_384, 65_536, 64
 LEAF_ROWS = 64
 HITS = "query_id long, vec_id long, score long"
 
@@ -90,6 +91,12 @@ def search_tree(tree: dict, ids: np.ndarray, queries: np.ndarray, least: np.ndar
     return best_ids, best
 
 
+def compact(vectors: np.ndarray) -> np.ndarray:
+    """The same whole numbers in the smallest type that holds them all."""
+    most = np.abs(vectors).max(initial=0)
+    return vectors.astype(next((t for t in (np.int8, np.int16, np.int32) if most <= np.iinfo(t).max), vectors.dtype))
+
+
 def whole_numbers(vector: Column, scale: int = 256) -> Column:
     """``floor(scale * x)`` of each component; NULL for vectors that are NULL or have a component that isn't finite."""
     number = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
@@ -108,43 +115,67 @@ def exact_top_k(items: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """
     columns = [F.col("vec_id").cast("long"), F.col("vector").cast("array<double>"), F.size("vector").alias("width")]
     items = materialize(items.select(*columns).dropna().distinct(), "vectors")
-    shards = max(1, -(-items.count() // SHARD_ROWS))
+    n = items.count()
+    shards = max(1, min(-(-n // SHARD_ROWS), USUAL_SHARDS), -(-n // MOST_SHARD_ROWS))
     shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
 
+    def matrix(rows: pd.DataFrame) -> np.ndarray:
+        return np.stack(rows["vector"].to_numpy()).astype(float)
+
     def plant(rows: pd.DataFrame) -> pd.DataFrame:
-        tree = build_tree(rows["vec_id"].to_numpy(np.int64), np.array(rows["vector"].tolist(), float).reshape(len(rows), -1))
+        tree = build_tree(rows["vec_id"].to_numpy(np.int64), matrix(rows))
+        tree["vectors"] = compact(tree["vectors"])
         return pd.DataFrame({"width": [rows["width"].iloc[0]], "shard": [rows["shard"].iloc[0]], "tree": [pickle.dumps(tree)]})
 
     trees = materialize(
         items.withColumn("shard", shard).groupBy("width", "shard").applyInPandas(plant, "width int, shard int, tree binary"),
         "trees",
     )
-    asked = materialize(queries.select(*columns).dropna().distinct(), "queries")
-    part = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(max(1, -(-asked.count() // (BLOCK_QUERIES * shards)))))
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            for tree, block in zip(rows["tree"], rows["block"]):
-                ids = np.array([q["vec_id"] for q in block], np.int64)
-                vectors = np.array([q["vector"] for q in block], float).reshape(len(ids), -1)
-                found, scores = search_tree(pickle.loads(tree), ids, vectors, np.array([q["least"] for q in block]), k)
-                hit = scores > -np.inf
-                yield pd.DataFrame({"query_id": np.repeat(ids, hit.sum(axis=1)), "vec_id": found[hit], "score": scores[hit].astype(np.int64)})
-
-    def searched(rows: DataFrame, shards_of: Column) -> DataFrame:
-        """Search blocks of queries that share a home shard in the shards that ``shards_of`` lists."""
-        blocks = rows.groupBy("width", shard.alias("home"), part.alias("part")).agg(
-            F.collect_list(F.struct("vec_id", "vector", "least")).alias("block")  # bounded by the number of parts
+    asked = materialize(queries.select(*columns).dropna().distinct().withColumn("home", shard), "queries")
+    n_asked = asked.count()
+
+    def pack(rows: pd.DataFrame) -> pd.DataFrame:
+        block = (rows["vec_id"].to_numpy(np.int64), compact(matrix(rows)), rows["least"].to_numpy(float), rows["home"].to_numpy())
+        return pd.DataFrame({"width": [rows["width"].iloc[0]], "home": [rows["home"].iloc[0]], "block": [pickle.dumps(block)]})
+
+    def packed(rows: DataFrame, groups: int, *keys: str) -> DataFrame:
+        part = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(max(1, -(-n_asked // (BLOCK_QUERIES * groups)))))
+        return rows.withColumn("part", part).groupBy("width", *keys, "part").applyInPandas(pack, "width int, home int, block binary")
+
+    def searched(blocks: DataFrame, at_home: bool) -> DataFrame:
+        """Search each block in the tree of its ``shard``; queries are either all at home there or skip their home."""
+
+        def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            place = tree = None
+            for rows in batches:
+                for width, number, planted, block in zip(rows["width"], rows["shard"], rows["tree"], rows["block"]):
+                    if planted is not None:
+                        place, tree = (width, number), pickle.loads(planted)
+                    elif place == (width, number):
+                        ids, vectors, least, homes = pickle.loads(block)
+                        here = (homes == number) == at_home
+                        if not here.any():
+                            continue
+                        ids = ids[here]
+                        found, scores = search_tree(tree, ids, vectors[here].astype(float), least[here], k)
+                        hit = scores > -np.inf
+                        yield pd.DataFrame({"query_id": np.repeat(ids, hit.sum(axis=1)), "vec_id": found[hit], "score": scores[hit].astype(np.int64)})
+
+        rows = trees.withColumn("block", F.lit(None).cast("binary")).unionByName(
+            blocks.select("width", "shard", F.lit(None).cast("binary").alias("tree"), "block")
         )
-        return blocks.withColumn("shard", F.explode(shards_of)).join(trees, ["width", "shard"]).select("tree", "block").mapInPandas(search, HITS)
+        # A tree comes before the blocks that are searched in it, so it is handed over once.
+        placed = rows.repartition("width", "shard").sortWithinPartitions("width", "shard", F.col("tree").isNull())
+        return placed.mapInPandas(search, HITS)
 
-    home = materialize(searched(asked.withColumn("least", F.lit(float("-inf"))), F.array("home")), "home")
+    unknown = asked.withColumn("least", F.lit(float("-inf")))
+    home = materialize(searched(packed(unknown, shards, "home").withColumn("shard", F.col("home")), True), "home")
     least = home.groupBy(F.col("query_id").alias("vec_id")).agg(
         F.when(F.count("*") >= k, F.min("score").cast("double")).alias("least")
     )
-    known = asked.join(least, "vec_id", "left").withColumn("least", F.coalesce("least", F.lit(float("-inf"))))
-    every = F.sequence(F.lit(0), F.lit(shards - 1))
-    others = searched(known, F.filter(every, lambda s: s != F.col("home")))
+    known = asked.join(least.hint("merge"), "vec_id", "left").withColumn("least", F.coalesce("least", F.lit(float("-inf"))))
+    every = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
+    others = searched(packed(known, 1).withColumn("shard", every), False)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         home.union(others)

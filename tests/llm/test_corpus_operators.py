@@ -141,6 +141,12 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
     assert exact_search.exact_top_k(numbers.limit(0), numbers.limit(0)).count() == 0
 
 
+def test_vectors_are_searched_without_a_broadcast(spark):
+    vectors = spark.range(300).select(F.col("id").alias("vec_id"), F.array(F.col("id") % 7, F.col("id") % 11).alias("vector"))
+    plan = exact_search.exact_top_k(vectors, vectors.where("vec_id % 50 = 0"))._jdf.queryExecution().toString()
+    assert "Broadcast" not in plan
+
+
 def test_token_files_return_what_was_written(spark, docs, no_docs, tmp_path):
     path = words.tokenizer_file(token_files.WORD_BPE)
     encoded = token_files.word_ids(docs, path)
