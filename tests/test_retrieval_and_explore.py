@@ -76,3 +76,10 @@ def test_speedup_report_has_one_row_per_setting(spark, factors):
         assert 0.5 <= r.min_recall <= r.mean_recall <= 1.0
         assert 0 < r.work_fraction < 1
         assert r.build_seconds > 0 and r.query_seconds > 0 and r.exact_seconds > 0
+
+
+def test_recall_is_measured_without_broadcasting_lists(spark):
+    lists = spark.range(50).selectExpr("id % 5 AS user_id", "int(id / 5) + 1 AS rank", "id AS book_id", "float(-id) AS score")
+    recall = rt.retrieval_recall(lists, lists, 10)
+    assert [r["recall"] for r in recall.collect()] == [1.0] * 5
+    assert "Broadcast" not in recall._jdf.queryExecution().toString()
