@@ -5,8 +5,7 @@ its progress in a checkpoint folder and can be stopped and restarted at any
 time: a restarted query resumes after the last committed batch, so no file
 is read twice or skipped.
 
-Jobs that keep running counts append each batch's changed keys, tagged with the
-batch id, to a change log; the current table is the latest entry per key. A batch
+Jobs that keep running counts append to a log, tagged with the batch id. A batch
 that is replayed after a failure appends identical rows, so replays never double
 count. Reviews are merged into buckets of a table that holds each of them once.
 """
@@ -90,29 +89,28 @@ def user_activity_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Running count of rated rows per user, updated per batch into a change log."""
-    counts = (
-        _interaction_stream(spark, source_dir, max_files_per_trigger)
-        .where(is_rated("rating") & F.col("user_id").isNotNull())
-        .groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("n_rated"))
+    """Log each batch's count of rated rows per user; ``current_user_activity`` adds them up.
+
+    The log is all that is known about a user, so the query keeps no state and a
+    batch costs what its own rows cost.
+    """
+    rated = _interaction_stream(spark, source_dir, max_files_per_trigger).where(
+        is_rated("rating") & F.col("user_id").isNotNull()
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(log_dir)
+        counts = batch.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_rated"))
+        counts.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(log_dir)
 
-    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(
-        write_batch
-    )
+    writer = rated.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write_batch)
     return _run(writer, available_now)
 
 
 def current_user_activity(spark: SparkSession, log_dir: str, more_than: int = 10) -> DataFrame:
-    """``user_id, n_rated, active`` from the activity change log."""
-    latest = spark.read.parquet(log_dir).groupBy("user_id").agg(F.max(F.struct("batch_id", "n_rated")).alias("_l"))
-    return latest.select(
-        "user_id", F.col("_l.n_rated").alias("n_rated"), (F.col("_l.n_rated") > more_than).alias("active")
-    )
+    """``user_id, n_rated, active`` from the activity log; a repeated batch counts once."""
+    batches = spark.read.parquet(log_dir).distinct()
+    totals = batches.groupBy("user_id").agg(F.sum("n_rated").alias("n_rated"))
+    return totals.select("user_id", "n_rated", (F.col("n_rated") > more_than).alias("active"))
 
 
 def score_interactions_stream(
@@ -127,10 +125,12 @@ def score_interactions_stream(
 ):
     """Score arriving rated rows with static factor tables; append to a table.
 
-    A stream–static inner join drops rows whose user or book has no factor.
+    A stream–static inner join drops rows whose user or book has no factor. The
+    factors are shuffled, as a broadcast would pass them through Spark's driver in
+    every batch.
     """
     rated = _interaction_stream(spark, source_dir, max_files_per_trigger).where(is_rated("rating"))
-    scored = predict(rated, user_factors, book_factors)
+    scored = predict(rated, user_factors.hint("merge"), book_factors.hint("merge"))
     writer = scored.writeStream.format("parquet").option("path", table_dir).option(
         "checkpointLocation", checkpoint_dir
     ).outputMode("append")
@@ -151,7 +151,7 @@ def prediction_rmse_stream(
     rated = _interaction_stream(spark, source_dir, max_files_per_trigger).where(is_rated("rating"))
     uf = user_factors.select(F.col("id").alias("user_id"), F.col("features").alias("_uf"))
     bf = book_factors.select(F.col("id").alias("book_id"), F.col("features").alias("_bf"))
-    scored = rated.join(uf, "user_id").join(bf, "book_id").select(
+    scored = rated.join(uf.hint("merge"), "user_id").join(bf.hint("merge"), "book_id").select(
         squared_error(dot("_uf", "_bf").cast("float"), "rating").alias("_se")
     )
     totals = scored.agg(F.count(F.lit(1)).alias("n_scored"), F.sum("_se").alias("sse"))

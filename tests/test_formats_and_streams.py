@@ -183,3 +183,16 @@ def test_conversions_save_their_counts(spark):
     assert spark.read.parquet(os.path.join(d, "reviews_counts")).first().asDict() == {"n_rows": 2, "n_malformed": 1}
     table, n = cj.convert_interactions_csv(spark, os.path.join(d, "a.csv"), os.path.join(d, "interactions"))
     assert table.count() == n == spark.read.parquet(os.path.join(d, "interactions_counts")).first()[0] == 2
+
+
+def test_streams_keep_no_user_state_and_broadcast_no_factors(spark, odd_dir, capsys):
+    d = _tmp()
+    src = os.path.join(d, "in")
+    read_table(spark, odd_dir, "interactions").select(*INTERACTION_COLUMNS).write.parquet(src)
+    query = jobs.user_activity_stream(spark, src, os.path.join(d, "log"), os.path.join(d, "c1"))
+    assert not query.lastProgress["stateOperators"]
+    factors = spark.range(20).select("id", F.array(F.lit(1.0)).alias("features"))
+    for number, job in enumerate((jobs.score_interactions_stream, jobs.prediction_rmse_stream)):
+        job(spark, src, factors, factors, os.path.join(d, f"out{number}"), os.path.join(d, f"check{number}")).explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
