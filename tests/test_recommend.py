@@ -1,6 +1,9 @@
 """Exact blocked top-k against a brute-force ranking, and list reshaping."""
 
+import pickle
+
 import numpy as np
+import pandas as pd
 import pytest
 
 from shelfrec.functions import topk_kernel
@@ -98,3 +101,11 @@ def test_block_count_balances_memory_cores_and_copies():
     assert rec.block_count(300, 10_000, 500, 4096, 8) == 2
     # Large catalogue on a large cluster: memory decides, not the core count.
     assert rec.block_count(876_000, 2_400_000, 500, 4096, 8000) == 214
+
+
+def test_large_tables_send_few_packed_copies_of_the_books():
+    assert rec.block_count(876_000, 2_400_000, 500, rec.MAX_USERS_PER_BLOCK, 12) <= 27
+    books = pd.DataFrame({"id": range(5000), "features": [np.array([i % 10, 1], np.float32) for i in range(5000)]})
+    packed = pd.concat(topk_kernel.pack_items(iter([books, books[:0]])))
+    assert len(packed) == 3 and packed["_length"].is_monotonic_decreasing
+    assert sorted(i for part in packed["_packed"] for i in pickle.loads(part)[0]) == list(range(5000))
