@@ -42,8 +42,6 @@ AT_CANDIDATE = re.compile(r"(?<!\S)[^\s@]{1,64}+ ?@ ?[^\s@]{1,255}+")
 NUMBER_CANDIDATE = re.compile(r"(?<![\w.+-])[(0-9][ ().0-9/-]{2,40}(?<=[0-9])(?!\w)")
 CANDIDATE_DIGITS = range(4, 20)
 
-#: Documents (by a hash of their ids) and candidates that the trees are fitted on at most.
-FIT_DOCUMENTS, FIT_CANDIDATES = 20_000, 50_000
 ROUNDS, DEPTH, LEARNING_RATE, BINS = 20, 3, 0.3, 32
 PRECISION, LEAST_PROBABILITY = 0.99, 0.9
 
@@ -137,12 +135,12 @@ def _value(tree: tuple | float, x: np.ndarray) -> np.ndarray:
     return np.where(x[:, feature] <= limit, _value(left, x), _value(right, x))
 
 
-def boost(x: np.ndarray, y: np.ndarray) -> list[tuple | float]:
-    """Trees whose summed values are the log-odds of ``y``, by gradient boosting."""
+def boost(x: np.ndarray, y: np.ndarray, n: np.ndarray | float = 1.0) -> list[tuple | float]:
+    """Trees whose summed values are the log-odds of ``y``, by gradient boosting; each row counts ``n`` times."""
     trees, odds = [], np.zeros(len(x))
     for _ in range(ROUNDS):
         p = 1 / (1 + np.exp(-odds))
-        trees.append(_grow(x, y - p, p * (1 - p), DEPTH))
+        trees.append(_grow(x, n * (y - p), n * p * (1 - p), DEPTH))
         odds += _value(trees[-1], x)
     return trees
 
@@ -191,42 +189,47 @@ class PersonalDataModel:
 
 
 def fit_personal_data(documents: DataFrame) -> PersonalDataModel:
-    """Learn the trees from a bounded sample of the corpus's own candidates.
+    """Learn the trees from all candidates of the corpus.
 
-    A kind without confirmed or without other candidates in the sample is left
-    to its exact pattern.
+    Spark counts how often each format occurs. Formats are a few small numbers, so
+    there are far fewer of them than candidates, and only their counts are
+    collected. Every third document is held out to set the thresholds. A kind
+    without confirmed or without other candidates is left to its exact pattern.
     """
 
     def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             found = []
-            for place, text in zip(rows["place"], rows["text"]):
+            for held_out, text in zip(rows["held_out"], rows["text"]):
                 text = text or ""
                 taken = Taken(base_spans(text))
-                found += [(place, a, taken.kind_at(a, b), features(text, a, b)) for a, b in candidates(text)]
-            yield pd.DataFrame(found, columns=["place", "at", "kind", "x"])
+                found += [(held_out, taken.kind_at(a, b), bytes(features(text, a, b))) for a, b in candidates(text)]
+            yield pd.DataFrame(found, columns=["held_out", "kind", "x"])
 
     hand_over_fewer_texts(documents.sparkSession)
-    n = documents.count()
-    sample = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(1, n))) < FIT_DOCUMENTS).select(F.xxhash64("doc_id").alias("place"), "text")
-    known = (
-        sample.mapInPandas(examples, "place long, at int, kind string, x array<int>")
-        .orderBy("place", "at", "kind", "x")  # whole documents, so that every format keeps its share
-        .limit(FIT_CANDIDATES)
+    held_out = (F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0).alias("held_out")
+    formats = (
+        documents.select(held_out, "text")
+        .mapInPandas(examples, "held_out boolean, kind string, x binary")
+        .groupBy("held_out", "kind", "x")
+        .agg(F.count("*").alias("n"))
         .toPandas()
+        .sort_values(["x", "kind", "held_out"])
     )
-    if known.empty:
+    if formats.empty:
         return PersonalDataModel({})
-    x, held_out = np.array(known["x"].tolist()), np.arange(len(known)) % 3 == 0
+    x = np.array([list(f) for f in formats["x"]])
+    n, held_out = formats["n"].to_numpy(float), formats["held_out"].to_numpy(bool)
     kinds = {}
     for kind in KINDS:
-        y = (known["kind"] == kind).to_numpy(float)
+        y = (formats["kind"] == kind).to_numpy(float)
         if not 0 < y[~held_out].sum() < (~held_out).sum() or not y[held_out].any():
             continue
-        trees = boost(x[~held_out], y[~held_out])
+        trees = boost(x[~held_out], y[~held_out], n[~held_out])
         p = probability(trees, x[held_out])
         order = np.argsort(-p, kind="stable")
-        precise = np.cumsum(y[held_out][order]) / np.arange(1, len(order) + 1) >= PRECISION
+        seen = n[held_out][order]
+        precise = np.cumsum(y[held_out][order] * seen) / np.cumsum(seen) >= PRECISION
         if precise.any():
             kinds[kind] = (trees, max(LEAST_PROBABILITY, float(p[order][precise][-1])))
     return PersonalDataModel(kinds)

@@ -253,6 +253,16 @@ def test_personal_data_is_found_and_redacted(spark, docs, no_docs):
     assert personal_data.redact_personal_data(no_docs).count() == 0
 
 
+def test_trees_learn_from_every_candidate(spark, monkeypatch):
+    learned, boost = [], personal_data.boost
+    monkeypatch.setattr(personal_data, "boost", lambda x, y, n: learned.append(n.sum()) or boost(x, y, n))
+    text = "write to ann@example.org or 192.0.2.7 " * 30  # made up for the test
+    documents = spark.range(1200).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"))
+    personal_data.fit_personal_data(documents)
+    fitted = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(3)) != 0).count()
+    assert learned == [fitted * len(personal_data.candidates(text))] * 2 and fitted * 60 == learned[0]
+
+
 def test_boosted_trees_learn_a_rule():
     x = np.random.default_rng(0).integers(0, 20, (2000, 3))
     y = ((x[:, 0] > 7) & (x[:, 2] < 12)).astype(float)
