@@ -109,3 +109,14 @@ def test_large_tables_send_few_packed_copies_of_the_books():
     packed = pd.concat(topk_kernel.pack_items(iter([books, books[:0]])))
     assert len(packed) == 3 and packed["_length"].is_monotonic_decreasing
     assert sorted(i for part in packed["_packed"] for i in pickle.loads(part)[0]) == list(range(5000))
+
+
+def test_exact_search_skips_packs_that_cannot_change_a_list(spark, monkeypatch):
+    monkeypatch.setattr(topk_kernel, "ITEMS_AT_ONCE", 50)
+    angles = np.linspace(0.0, np.pi, 2000)  # equal lengths, so no user is closed by length
+    items = [(int(b), [float(np.cos(a)), float(np.sin(a))]) for b, a in enumerate(angles)]
+    users = [(u, [float(np.cos(u)), float(np.sin(u) - 0.5)]) for u in range(30)]
+    frames = [spark.createDataFrame(rows, "id long, features array<double>") for rows in (users, items)]
+    found = rec.top_k_by_dot(*frames, 20, schema=rec.SEARCH_SCHEMA)
+    assert _got(found) == _brute(users, items, 20)
+    assert max(r["n_scored"] for r in found.select("n_scored").collect()) < len(items) / 2
