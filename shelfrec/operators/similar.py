@@ -1,20 +1,29 @@
 """Books that the same readers enjoyed, and recommendations explained by them.
 
 Similarity is the share of common readers among all readers of two books. Every
-reader counts, so a reader of m books adds m² pairs. Readers of many books are
-split over tasks by one side of the pair, and equal pairs are counted before they
-are shuffled.
+reader counts, and a reader of m books adds m² pairs. Books need several common
+readers, though, so the greatest readers, one fewer than needed, never make a pair
+alone: their books are marked, and the marks are compared for pairs that other
+readers make.
 """
 
 from __future__ import annotations
 
+import math
+
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfrec.functions import pair_counts
 from shelfrec.sources.tables import materialize
 
-# Books of one reader that one task pairs with all of that reader's books.
-BOOKS_PER_PART = 500
+cloudpickle.register_pickle_by_value(pair_counts)
+
+# Pairs that a task counts, each once for every common reader.
+PAIRS_PER_TASK = 10_000_000
+# Readers that can be marked in one whole number.
+MOST_MARKS = 62
 
 
 def enjoyed_pairs(interactions: DataFrame) -> DataFrame:
@@ -22,18 +31,30 @@ def enjoyed_pairs(interactions: DataFrame) -> DataFrame:
     return interactions.where(F.col("rating").isin(4, 5)).select("user_id", "book_id").dropna().distinct()
 
 
-def common_readers(enjoyed: DataFrame, at_least: int, books_per_part: int = BOOKS_PER_PART) -> DataFrame:
+def common_readers(enjoyed: DataFrame, at_least: int, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
     """``a``, ``b`` (a < b) and ``n_common`` of books with at least so many common readers.
 
-    ``enjoyed`` holds distinct pairs. A reader's books are dealt to as many parts
-    as needed to keep each small; each part meets all books of that reader.
+    ``enjoyed`` holds distinct pairs. Books are dealt to groups, and a task counts the
+    common readers for the books of two groups, so that no pair is shuffled before
+    it is counted.
     """
-    parts = enjoyed.groupBy("user_id").agg(F.ceil(F.count("*") / books_per_part).cast("int").alias("parts"))
-    listed = enjoyed.join(parts, "user_id")
-    left = listed.select("user_id", F.col("book_id").alias("a"), F.pmod(F.xxhash64("book_id"), "parts").cast("int").alias("part"))
-    right = listed.select("user_id", F.col("book_id").alias("b"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    pairs = left.join(right, ["user_id", "part"]).where("a < b")
-    return pairs.groupBy("a", "b").agg(F.count("*").alias("n_common")).where(F.col("n_common") >= at_least)
+    sizes = enjoyed.groupBy("user_id").agg(F.count("*").alias("n"))
+    greatest = sizes.orderBy(F.desc("n"), "user_id").limit(min(at_least - 1, MOST_MARKS)).collect()
+    marks = enjoyed.sparkSession.createDataFrame([(r["user_id"], 1 << i) for i, r in enumerate(greatest)], "user_id long, mark long")
+    marked = enjoyed.join(F.broadcast(marks), "user_id").groupBy("book_id").agg(F.sum("mark").alias("marks"))
+    others = enjoyed.join(F.broadcast(marks), "user_id", "left_anti").join(marked, "book_id", "left").fillna(0, ["marks"])
+    n_pairs = sizes.join(F.broadcast(marks), "user_id", "left_anti").agg(F.sum(F.col("n").cast("double") ** 2) / 2).first()[0] or 0
+    n_groups = math.ceil(math.sqrt(2 * n_pairs / pairs_per_task)) + 1
+    group = F.pmod(F.xxhash64("book_id"), F.lit(n_groups)).cast("int")
+    packed = (
+        others.select(group.alias("group"), "user_id", "book_id", "marks")
+        .repartition("group")
+        .sortWithinPartitions("group", "user_id")
+        .mapInPandas(pair_counts.pack_readers, "group int, packed binary")
+    )
+    met = packed.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))))
+    two_groups = met.groupBy(F.least("group", "other"), F.greatest("group", "other"))
+    return two_groups.applyInPandas(pair_counts.count_common(at_least), "a long, b long, n_common long")
 
 
 def first_rows(rows: DataFrame, key: str, order: list[Column], k: int) -> DataFrame:
