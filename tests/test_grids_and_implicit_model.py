@@ -46,3 +46,8 @@ def test_implicit_model_learns_from_unrated_shelvings(spark):
     first = top_k_by_dot(f.users, f.items, 1, exclude=shelved).collect()
     assert len(first) == 40
     assert all(r["book_id"] % 2 == r["user_id"] % 2 and r["book_id"] // 2 == r["user_id"] % 15 for r in first)
+
+
+def test_large_training_sets_keep_few_blocks(spark):
+    assert mdl.block_count(spark.range(16_000_000)) == mdl.USUAL_BLOCKS  # each factor is sent to every block that needs it
+    assert mdl.block_count(spark.range(36_000_001)) == 10
