@@ -7,7 +7,7 @@ is read twice or skipped.
 
 Jobs that keep running counts append to a log, tagged with the batch id. A batch
 that is replayed after a failure appends identical rows, so replays never double
-count. Reviews are merged into buckets of a table that holds each of them once.
+count. Reviews are merged into buckets of a table that is read with each of them once.
 """
 
 from __future__ import annotations
@@ -188,31 +188,53 @@ def _review_stream(spark: SparkSession, source_dir: str, max_files_per_trigger:
     return reader.parquet(source_dir)
 
 
-# Buckets that a review table is dealt into; a batch rewrites the buckets it touches.
+# Buckets that a review table is dealt into, and how many equally old parts of a bucket become one.
 REVIEW_BUCKETS = 64
-BUCKET_LOG = "batch_id long, buckets int, bucket int, folder string"
+PARTS_MERGED = 4
+BUCKET_LOG = "batch_id long, buckets int, bucket int, folder string, batches int, older array<struct<folder string, batches int>>"
 
+# A bucket's folders, oldest first, each with the number of batches merged in it.
+Parts = list[tuple[str, int]]
 
-def _bucket_folders(spark: SparkSession, table_dir: str) -> tuple[int | None, dict[int, str]]:
-    """The table's number of buckets and each bucket's current folder: one row for each bucket at most."""
+
+def _bucket_parts(spark: SparkSession, table_dir: str) -> tuple[int | None, dict[int, Parts]]:
+    """The table's number of buckets and each bucket's current parts: one row for each bucket at most."""
     if not _table_exists(spark, f"{table_dir}/log"):
         return None, {}
     log = spark.read.schema(BUCKET_LOG).parquet(f"{table_dir}/log")
-    latest = log.groupBy("buckets", "bucket").agg(F.max(F.struct("batch_id", "folder")).alias("l")).collect()
-    return latest[0]["buckets"], {r["bucket"]: r["l"]["folder"] for r in latest}
+    state = F.struct("batch_id", "folder", "batches", "older")
+    latest = log.groupBy("buckets", "bucket").agg(F.max(state).alias("l")).collect()
+    parts = {r["bucket"]: [tuple(o) for o in r["l"]["older"] or []] + [(r["l"]["folder"], r["l"]["batches"] or 1)] for r in latest}
+    return latest[0]["buckets"], parts
+
+
+def _with_new_batch(parts: Parts) -> tuple[Parts, Parts, int]:
+    """Parts that stay, parts that a new batch is merged with, and the batches in the result.
+
+    Parts are merged like digits are carried: a review is written once more only when
+    its part grows to ``PARTS_MERGED`` times as many batches.
+    """
+    staying, batches = len(parts), 1
+    while staying >= PARTS_MERGED - 1:
+        last = [n for _, n in parts[staying - PARTS_MERGED + 1 : staying]]
+        if max(last) > batches:
+            break
+        staying, batches = staying - len(last), batches + sum(last)
+    return parts[:staying], parts[staying:], batches
 
 
 def merge_reviews(batch: DataFrame, batch_id: int, table_dir: str, buckets: int = REVIEW_BUCKETS) -> None:
     """Merge review versions into the table by ``review_id``; an older version never replaces a newer one.
 
-    The buckets that the batch touches are read, merged and written to new
-    folders. One small file then adds these folders to the table's log, which
-    switches readers over at once. A batch that is repeated after a failure
-    merges into its own result and changes nothing. Folders that are no longer in
-    use stay, since a reader may still be in them.
+    A bucket is kept in a few parts, which ``current_reviews`` merges. The batch adds a
+    part to each bucket that it touches, or is written together with the newest parts
+    once there are enough of them, so the whole table is seldom rewritten. One small
+    file then adds the new folders to the table's log, which switches readers over at
+    once. A batch that is repeated after a failure changes nothing. Folders that are
+    no longer in use stay, since a reader may still be in them.
     """
     spark = batch.sparkSession
-    known, folders = _bucket_folders(spark, table_dir)
+    known, parts = _bucket_parts(spark, table_dir)
     buckets = known or buckets
     bucket = F.pmod(F.xxhash64("review_id"), F.lit(buckets)).cast("int")
     arrived = batch.select(*REVIEW_COLUMNS).persist()
@@ -220,14 +242,15 @@ def merge_reviews(batch: DataFrame, batch_id: int, table_dir: str, buckets: int
         touched = sorted(r[0] for r in arrived.select(bucket).distinct().collect())
         if not touched:
             return
-        stored = [folders[b] for b in touched if b in folders]
+        plans = {b: _with_new_batch(parts.get(b, [])) for b in touched}
+        stored = [folder for _, taken, _ in plans.values() for folder, _ in taken]
         rows = arrived.unionByName(spark.read.schema(REVIEWS_SCHEMA).parquet(*stored)) if stored else arrived
-        merged = latest_review_versions(rows).withColumn("bucket", bucket).repartition("bucket")
+        merged = latest_review_versions(rows.withColumn("bucket", bucket).repartition("bucket"), ("bucket",))
         data = f"{table_dir}/data/{batch_id}-{uuid.uuid4().hex[:12]}"
         merged.write.partitionBy("bucket").parquet(data)
     finally:
         arrived.unpersist()
-    switched = [(batch_id, buckets, b, f"{data}/bucket={b}") for b in touched]
+    switched = [(batch_id, buckets, b, f"{data}/bucket={b}", n, staying) for b, (staying, _, n) in plans.items()]
     spark.createDataFrame(switched, BUCKET_LOG).coalesce(1).write.mode("append").parquet(f"{table_dir}/log")
 
 
@@ -239,10 +262,10 @@ def reviews_latest_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Merge arriving review versions into a table that holds each review once.
+    """Merge arriving review versions into a table that is read with each review once.
 
     The newest version by (date_updated, ingested_at) stays, however late others
-    come. No streaming state is kept: what is known about a review is its row.
+    come. No streaming state is kept: what is known about a review is in the table.
     """
     writer = (
         _review_stream(spark, source_dir, max_files_per_trigger)
@@ -254,10 +277,11 @@ def reviews_latest_stream(
 
 def current_reviews(spark: SparkSession, table_dir: str) -> DataFrame:
     """The merged review table, one row for each review."""
-    _, folders = _bucket_folders(spark, table_dir)
-    if not folders:
+    _, parts = _bucket_parts(spark, table_dir)
+    if not parts:
         return spark.createDataFrame([], REVIEWS_SCHEMA)
-    return spark.read.schema(REVIEWS_SCHEMA).parquet(*folders.values())
+    stored = spark.read.schema(REVIEWS_SCHEMA).parquet(*[folder for of_bucket in parts.values() for folder, _ in of_bucket])
+    return latest_review_versions(stored) if any(len(of_bucket) > 1 for of_bucket in parts.values()) else stored
 
 
 def review_counts_daily_stream(

@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfrec.plans import catalog_jobs as cj
@@ -196,3 +197,15 @@ def test_streams_keep_no_user_state_and_broadcast_no_factors(spark, odd_dir, cap
         job(spark, src, factors, factors, os.path.join(d, f"out{number}"), os.path.join(d, f"check{number}")).explain()
         plan = capsys.readouterr().out
         assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_review_batches_seldom_rewrite_the_table(spark, odd_dir):
+    table = os.path.join(_tmp(), "t")
+    reviews = read_table(spark, odd_dir, "reviews").dropDuplicates(["review_id"]).limit(80).persist()
+    batches = reviews.withColumn("_c", F.row_number().over(Window.orderBy("review_id")) % 8)
+    for number in range(8):
+        jobs.merge_reviews(batches.where(F.col("_c") == number).drop("_c"), number, table, buckets=1)
+    written = spark.read.option("recursiveFileLookup", True).parquet(os.path.join(table, "data")).count()
+    assert written <= 2 * reviews.count()  # once, and once more when four parts become one
+    assert jobs.current_reviews(spark, table).exceptAll(reviews.select(*jobs.REVIEW_COLUMNS)).count() == 0
+    assert jobs.current_reviews(spark, table).count() == reviews.count()
