@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from shelfrec.operators.metrics import average_precision, mean_average_precision, ranking_metrics_at_k, relevant_items
+from shelfrec.operators.metrics import _hits, average_precision, mean_average_precision, ranking_metrics_at_k, relevant_items
 from shelfrec.operators.scoring import predict, rmse_by_group, round_predictions
 
 FACTORS = "id bigint, features array<float>"
@@ -77,3 +77,10 @@ def test_relevant_items_sorted_distinct_and_empty(spark):
     )
     got = {r.user_id: r.books for r in relevant_items(df).collect()}
     assert got == {1: [3, 5], 2: []}
+
+
+def test_misses_are_dropped_before_lists_are_grouped(spark):
+    lists, truth = _lists(spark, {1: list(range(100)), 2: list(range(100))}), _truth(spark, {1: [7, 9], 2: [500]})
+    rows, _ = _hits(lists, truth, "user_id", "book_id")
+    assert sorted((r["user_id"], r["rank"], r["_cum"]) for r in rows.collect()) == [(1, 1, 0), (1, 8, 1), (1, 10, 2), (2, 1, 0)]
+    assert mean_average_precision(lists, truth).first()["n_users"] == 2
