@@ -4,6 +4,7 @@ import numpy as np
 
 from shelfrec.plans import evaluation, serving
 from shelfrec.plans.catalog_jobs import adjusted_book_ratings
+from shelfrec.operators import fair_ratings
 from shelfrec.operators.fair_ratings import adjusted_ratings
 
 
@@ -30,6 +31,33 @@ def test_equal_ratings_stay_as_they_are(spark):
     assert adjusted_ratings(rows.limit(0)).count() == 0
 
 
+def test_a_step_joins_the_pairs_where_they_lie(spark, monkeypatch):
+    plans = []
+    spread = fair_ratings._spread
+
+    def noted(*args):
+        found = spread(*args)
+        plans.append(found._jdf.queryExecution().executedPlan().toString())
+        return found
+
+    monkeypatch.setattr(fair_ratings, "_spread", noted)
+    names = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in names}
+    try:
+        for name, value in names.items():
+            spark.conf.set(name, value)
+        adjusted_ratings(spark.createDataFrame([(u, b, 1 + (u * b) % 5) for u in range(9) for b in range(7)], "user_id long, book_id long, rating int"))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    lines = plans[0].splitlines()
+    scans = [i for i, line in enumerate(lines) if "InMemoryTableScan" in line]
+    assert len(scans) == 2
+    for at in scans:  # between a join and the pairs on its left lies no shuffle
+        join = max(i for i in range(at) if "SortMergeJoin" in lines[i])
+        assert not any("Exchange" in line for line in lines[join:at])
+
+
 def test_segments_of_a_dimension_cover_all_test_rows(spark, small_dir):
     rows = evaluation.accuracy_by_segment(spark, small_dir, k=50).toPandas()
     every = rows.groupby("dimension")[["n_rows", "n_scored"]].sum()
