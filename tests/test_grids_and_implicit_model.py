@@ -51,3 +51,4 @@ def test_implicit_model_learns_from_unrated_shelvings(spark):
 def test_large_training_sets_keep_few_blocks(spark):
     assert mdl.block_count(spark.range(16_000_000)) == mdl.USUAL_BLOCKS  # each factor is sent to every block that needs it
     assert mdl.block_count(spark.range(36_000_001)) == 10
+    assert mdl.block_count(spark.range(36_000_001), rank=mdl.COLD_RANK) == mdl.USUAL_BLOCKS  # short factors need less room
