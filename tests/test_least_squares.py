@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfrec.functions.least_squares_kernel import nonnegative_minimum
+from shelfrec.operators import least_squares
 from shelfrec.operators import model as mdl
-from shelfrec.operators.least_squares import objective, solve_side, weighted_als
+from shelfrec.operators.least_squares import objective, solve_side, task_count, weighted_als
 from shelfrec.plans.given_factors import refresh_user_factors
 
 RATINGS = "user_id long, book_id long, rating int, weight double"
@@ -86,3 +87,14 @@ def test_without_weights_the_model_is_as_good_as_the_usual_fit(spark):
     moved = weighted_als(heavy, usual.items, 0.09, iterations=3)
     error = lambda f: objective(heavy.where("user_id = 5"), f[0].where("id = 5"), f[1], 0.0)
     assert error(moved) < error((users, books))
+
+
+def test_a_turn_has_few_tasks_of_bounded_size(spark, monkeypatch):
+    assert task_count(17_000_000, 12) == 12 and task_count(100_000_000, 12) == 50
+    seen = []
+    solved = least_squares._solved
+    monkeypatch.setattr(least_squares, "_solved", lambda *a: seen.append(a[3]) or solved(*a))
+    rows = spark.createDataFrame([(u, b, 3, 1.0) for u in range(3) for b in range(2)], RATINGS)
+    start = spark.createDataFrame([(0, [1.0]), (1, [0.5])], "id long, features array<float>")
+    least_squares.weighted_als(rows, start, 0.1, iterations=1)
+    assert seen == [spark.sparkContext.defaultParallelism] * 2
